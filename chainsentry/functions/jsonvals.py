@@ -20,18 +20,14 @@ def path(v: Column, json_path: str) -> Column:
 def jtype(v: Column) -> Column:
     """JSON type name of a variant: OBJECT, ARRAY, STRING, NUMBER, BOOLEAN or NULL.
 
-    SQL NULL (an absent key) gives SQL NULL.
+    SQL NULL (an absent key) gives SQL NULL.  Written as one CASE over one
+    ``schema_of_variant`` call so that it stays small when inlined.
     """
-    t = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(F.is_variant_null(v), F.lit("NULL"))
-            .when(t.startswith("OBJECT"), F.lit("OBJECT"))
-            .when(t.startswith("ARRAY"), F.lit("ARRAY"))
-            .when(t == "STRING", F.lit("STRING"))
-            .when(t == "BOOLEAN", F.lit("BOOLEAN"))
-            .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-                  | t.startswith("DECIMAL"), F.lit("NUMBER"))
-            .otherwise(F.lit("OTHER")))
+    head = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
+    return (F.when(F.is_variant_null(v), F.lit("NULL"))
+            .otherwise(F.when(head.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE",
+                                        "FLOAT", "DECIMAL"), F.lit("NUMBER"))
+                       .otherwise(head)))
 
 
 def as_text(v: Column) -> Column:
@@ -39,9 +35,12 @@ def as_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def is_empty(v: Column) -> Column:
-    """True for absent, null, "", 0, false, {} and []."""
-    t = jtype(v)
+def is_empty(v: Column, t: Column | None = None) -> Column:
+    """True for absent, null, "", 0, false, {} and [].
+
+    ``t`` is ``jtype(v)`` when already computed as a column.
+    """
+    t = jtype(v) if t is None else t
     return (F.when(t.isNull() | (t == "NULL"), F.lit(True))
             .when(t == "STRING", as_text(v) == "")
             .when(t == "NUMBER", F.try_variant_get(v, "$", "double") == 0)
