@@ -43,6 +43,11 @@ _INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 KEY = ["cycle_at", "observed_wallet", "pos"]
 
 
+def _key(df: DataFrame) -> list[str]:
+    """The element key columns present (archived polls have no ``cycle_at``)."""
+    return [k for k in KEY if k in df.columns]
+
+
 def _add_values(df: DataFrame, specs: dict[str, Column]) -> DataFrame:
     """Add variant columns, then their JSON types (``<name>_t``) and empty flags (``<name>_e``).
 
@@ -164,27 +169,27 @@ def _where(derived: DataFrame, cond: Column) -> DataFrame:
 
 def extract_id_and_time(polls: DataFrame) -> DataFrame:
     """Id and UTC event time of each element, with ``time_ok``."""
-    return derive(polls).select(*KEY, "transaction_id", "timestamp", "time_ok")
+    return derive(polls).select(*_key(polls), "transaction_id", "timestamp", "time_ok")
 
 
 def resolve_addresses(polls: DataFrame) -> DataFrame:
     """Sender and recipient of each element, with ``address_ok``."""
-    return derive(polls).select(*KEY, "from_address", "to_address", "address_ok")
+    return derive(polls).select(*_key(polls), "from_address", "to_address", "address_ok")
 
 
 def resolve_token(polls: DataFrame) -> DataFrame:
     """Token label and decimal count of each element, with ``decimals_ok``."""
-    return derive(polls).select(*KEY, "token", "decimals", "decimals_ok")
+    return derive(polls).select(*_key(polls), "token", "decimals", "decimals_ok")
 
 
 def scale_amount(polls: DataFrame) -> DataFrame:
     """Exact token-unit amount of each element, with ``overflow``."""
-    return derive(polls).select(*KEY, "amount", "overflow")
+    return derive(polls).select(*_key(polls), "amount", "overflow")
 
 
 def validate_transactions(polls: DataFrame) -> DataFrame:
     """Each element with its first reject reason (NULL when valid)."""
-    return derive(polls).select(*KEY, "fetched_at", "reject_reason")
+    return derive(polls).select(*_key(polls), "fetched_at", "reject_reason")
 
 
 def _normalized(derived: DataFrame) -> DataFrame:
@@ -197,7 +202,7 @@ def _normalized(derived: DataFrame) -> DataFrame:
 def normalize_transactions(polls: DataFrame) -> DataFrame:
     """Typed records; rows that fail to parse have NULL in every derived field."""
     return _normalized(derive(polls)).select(
-        *KEY, "fetched_at", "transaction_id", "timestamp", "from_address", "to_address",
+        *_key(polls), "fetched_at", "transaction_id", "timestamp", "from_address", "to_address",
         "token", "amount", "raw")
 
 
@@ -210,7 +215,7 @@ def rejected_records(polls: DataFrame) -> DataFrame:
 def load_projection(polls: DataFrame) -> DataFrame:
     """Valid records on fact-table columns: "" becomes NULL, a zero amount NULL."""
     d = _where(_normalized(derive(polls)), F.col("reject_reason").isNull())
-    return d.select(*KEY, "fetched_at",
+    return d.select(*_key(polls), "fetched_at",
                     F.col("transaction_id").alias("tx_id"),
                     F.col("timestamp").alias("timestamp_utc"),
                     F.nullif(F.col("from_address"), F.lit("")).alias("from_address"),

@@ -32,12 +32,14 @@ def watched_wallets(watchlist: DataFrame) -> DataFrame:
     comparable key, not a global rank, so no single task has to number the
     whole list.
     """
-    order = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    order = F.struct(F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.row_index").alias("row_index"))
     try:
         ordered = watchlist.select(F.trim("wallet").alias("wallet"), order.alias("_o"))
     except Exception:
-        ordered = watchlist.select(F.trim("wallet").alias("wallet"),
-                                   F.struct(F.lit(""), F.monotonically_increasing_id()).alias("_o"))
+        fallback = F.struct(F.lit("").alias("file_path"),
+                            F.monotonically_increasing_id().alias("row_index"))
+        ordered = watchlist.select(F.trim("wallet").alias("wallet"), fallback.alias("_o"))
     return (ordered.filter(F.col("wallet").isNotNull())
             .groupBy("wallet").agg(F.min("_o").alias("list_pos")))
 

@@ -10,6 +10,8 @@ nothing, and a job retried after a lost executor rewrites only its own batch.
 from __future__ import annotations
 
 import re
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -53,9 +55,39 @@ def transactions_scan(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.TRANSACTIONS)
 
 
-def overwrite(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` as a whole."""
-    df.write.mode("overwrite").parquet(path)
+VERSION_PREFIX = "version="
+
+
+def write_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the new current version of the table at ``path``.
+
+    Versions are sibling folders ``version=<UTC time>-<suffix>``; readers take
+    the newest complete one.  Earlier versions are left in place (a reader of
+    the previous version is never disturbed, and retention is the operator's
+    choice), so replacing a table never deletes while it is being read.
+    """
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    target = f"{path.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:6]}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version of a versioned table, if any."""
+    names = [n for n in list_dir(spark, path) if n.startswith(VERSION_PREFIX)]
+    for name in sorted(names, reverse=True):
+        candidate = f"{path.rstrip('/')}/{name}"
+        if path_exists(spark, f"{candidate}/_SUCCESS"):
+            return candidate
+    return None
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest version of a versioned table (empty when none was written)."""
+    version = current_version(spark, path)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return read_table(spark, version, schema)
 
 
 def batch_id(text: str) -> str:
@@ -75,7 +107,9 @@ def append_batch(spark: SparkSession, df: DataFrame, path: str, batch: str) -> b
     """
     if batch_done(spark, path, batch):
         return False
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch}")
+    # Append: an attempt that died before its job commit left only a
+    # _temporary folder, so a retry completes the batch without deleting.
+    df.write.mode("append").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch}")
     return True
 
 
