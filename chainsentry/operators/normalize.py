@@ -208,14 +208,24 @@ def normalize_transactions(polls: DataFrame) -> DataFrame:
 
 def rejected_records(polls: DataFrame) -> DataFrame:
     """Quarantine rows: rejected elements with their reason and raw object."""
-    return (_where(derive(polls), F.col("reject_reason").isNotNull())
-            .select(*[c for c in polls.columns], "reject_reason"))
+    return rejected_from(derive(polls), polls.columns)
+
+
+def rejected_from(derived: DataFrame, columns: list[str]) -> DataFrame:
+    """Quarantine rows of an already derived frame."""
+    return (_where(derived, F.col("reject_reason").isNotNull())
+            .select(*columns, "reject_reason"))
 
 
 def load_projection(polls: DataFrame) -> DataFrame:
     """Valid records on fact-table columns: "" becomes NULL, a zero amount NULL."""
-    d = _where(_normalized(derive(polls)), F.col("reject_reason").isNull())
-    return d.select(*_key(polls), "fetched_at",
+    return projection_from(derive(polls))
+
+
+def projection_from(derived: DataFrame) -> DataFrame:
+    """Load-projection rows of an already derived frame."""
+    d = _where(_normalized(derived), F.col("reject_reason").isNull())
+    return d.select(*_key(derived), "fetched_at",
                     F.col("transaction_id").alias("tx_id"),
                     F.col("timestamp").alias("timestamp_utc"),
                     F.nullif(F.col("from_address"), F.lit("")).alias("from_address"),

@@ -23,6 +23,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from chainsentry import schemas
 from chainsentry.functions.timeops import as_utc, cutoff, grid, seconds_text, ts_lit
@@ -47,6 +48,10 @@ MAX_PERIOD_COLUMNS = 64
 
 DAY_US = 86_400_000_000
 
+# Differences of two DECIMAL(38,8) running sums would be typed DECIMAL(39,8)
+# and rounded to 6 places; as DECIMAL(37,8) operands they stay exact.
+_DIFF = DecimalType(37, 8)
+
 
 def thresholds_table(spark: SparkSession, rows=None) -> DataFrame:
     """The thresholds table: the seeded rules, or caller-supplied rows."""
@@ -224,10 +229,11 @@ def rule_alerts_over_time(tx: DataFrame, rules: DataFrame, start, end,
     Rows are pre-aggregated into (wallet, half-slot) buckets: the slot is the
     grid step containing the row, and the half tells whether the row sits
     exactly on the grid time (both window ends are inclusive grid times).
-    Each wallet's buckets, plus one empty marker row per grid time, are then
-    summed over a RANGE frame of ``p`` days for every distinct period.  The
-    frame per wallet spans at most the longest period in buckets, so neither
-    row count nor a hot wallet can grow it; every transaction is read once.
+    One running sum per wallet over its buckets (a single linear pass; the
+    per-wallet window holds buckets, bounded by the longest period, never the
+    wallet's rows) is read at marker rows placed at each window's upper end
+    and just before each window's lower end; a window's count and sum are the
+    differences of the two readings.  Every transaction is read once.
     """
     times = grid(start, end, step)
     step_us = int(step.total_seconds() * 1_000_000)
@@ -235,15 +241,17 @@ def rule_alerts_over_time(tx: DataFrame, rules: DataFrame, start, end,
         raise ValueError("the replay step must divide a day")
     per_day = DAY_US // step_us
     base_us = int(times[0].timestamp() * 1_000_000)
+    n_times = len(times)
 
     rules_f = family_rules(rules).dropDuplicates(["rule_name", "period_days", "threshold", "family"])
     periods = _distinct_periods(rules_f, MAX_PERIOD_COLUMNS)
     if periods is None:
         raise ValueError(f"more than {MAX_PERIOD_COLUMNS} distinct rule periods")
     out_cols = ["evaluated_at"] + schemas.ALERT_COLUMNS
-    if not periods:
+    usable = [p for p in periods if p >= 0]
+    if not usable:
         return _empty(tx, _TIMED_ALERT_SCHEMA)
-    longest = max(max(periods), 0)
+    longest = max(usable)
     rows = tx.filter((F.col("timestamp_utc") >= ts_lit(cutoff(times[0], days=longest)))
                      & (F.col("timestamp_utc") <= ts_lit(times[-1])))
     d = F.unix_micros("timestamp_utc") - F.lit(base_us)
@@ -252,35 +260,104 @@ def rule_alerts_over_time(tx: DataFrame, rules: DataFrame, start, end,
     buckets = (rows.withColumn("e", half)
                .groupBy("observed_wallet", "e")
                .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"),
-                    F.count("amount").alias("na"))
-               .withColumn("is_grid", F.lit(False)))
+                    F.count("amount").alias("na")))
+    s_type = buckets.schema["s"].dataType
+    # Markers: (i, -1) reads the running sum at grid time i (window upper end);
+    # (i, p) reads it just before t_i - p days (window lower end).
+    marks = [F.struct(F.lit(-1).alias("p"), (F.col("i") * 2).cast("long").alias("e"))]
+    marks += [F.struct(F.lit(p).alias("p"), ((F.col("i") - p * per_day) * 2 - 1).cast("long").alias("e"))
+              for p in usable]
     markers = (buckets.select("observed_wallet").distinct()
-               .select("observed_wallet",
-                       F.explode(F.sequence(F.lit(0), F.lit(len(times) - 1))).alias("i"))
-               .withColumn("e", (F.col("i") * 2).cast("long"))
-               .select("observed_wallet", "e", F.lit(0).cast("long").alias("n"),
-                       F.lit(None).cast(buckets.schema["s"].dataType).alias("s"),
-                       F.lit(0).cast("long").alias("na"), F.lit(True).alias("is_grid")))
-    both = buckets.unionByName(markers)
-    structs = []
-    for p in periods:
-        if p < 0:
-            n_p, s_p = F.lit(0).cast("long"), F.lit(None).cast("double")
-        else:
-            w = Window.partitionBy("observed_wallet").orderBy("e").rangeBetween(-2 * p * per_day, 0)
-            na = F.sum("na").over(w)
-            n_p = F.sum("n").over(w)
-            s_p = F.when(na > 0, F.sum("s").over(w))
-        structs.append(F.struct(F.lit(p).alias("period_days"), n_p.alias("n"), s_p.alias("s")))
-    evaluated = (both.select("observed_wallet", "e", "is_grid", F.array(*structs).alias("per"))
-                 .filter("is_grid")
-                 .select("observed_wallet", "e", F.explode("per").alias("g"))
-                 .select("observed_wallet", "e", "g.*"))
-    groups = evaluated.join(_maybe_broadcast(rules_f), "period_days")
-    at = F.timestamp_micros(F.lit(base_us) + (F.col("e") / 2).cast("long") * F.lit(step_us))
+               .select("observed_wallet", F.explode(F.sequence(F.lit(0), F.lit(n_times - 1))).alias("i"))
+               .select("observed_wallet", "i", F.explode(F.array(*marks)).alias("m"))
+               .select("observed_wallet", "m.e", F.lit(0).cast("long").alias("n"),
+                       F.lit(None).cast(s_type).alias("s"), F.lit(0).cast("long").alias("na"),
+                       "i", "m.p"))
+    both = (buckets.withColumn("i", F.lit(None).cast("int")).withColumn("p", F.lit(None).cast("int"))
+            .unionByName(markers))
+    run = Window.partitionBy("observed_wallet").orderBy("e").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    readings = (both.select("observed_wallet", "i", "p",
+                            F.sum("n").over(run).alias("cn"),
+                            F.coalesce(F.sum("s").over(run), F.lit(0).cast(s_type)).alias("cs"),
+                            F.sum("na").over(run).alias("cna"))
+                .filter(F.col("i").isNotNull()))
+    upper = readings.filter(F.col("p") == -1).select(
+        "observed_wallet", "i", F.col("cn").alias("un"), F.col("cs").alias("us"),
+        F.col("cna").alias("una"))
+    lower = readings.filter(F.col("p") >= 0)
+    groups = (lower.join(upper, ["observed_wallet", "i"])
+              .select("observed_wallet", "i", F.col("p").alias("period_days"),
+                      (F.col("un") - F.col("cn")).alias("n"),
+                      F.when(F.col("una") - F.col("cna") > 0,
+                             F.col("us").cast(_DIFF) - F.col("cs").cast(_DIFF)).alias("s"))
+              .join(_maybe_broadcast(rules_f), "period_days"))
+    at = F.timestamp_micros(F.lit(base_us) + F.col("i").cast("long") * F.lit(step_us))
     return _alerts_with_time(groups.withColumn("evaluated_at", at)).select(*out_cols)
 
 
+def rule_alerts_at_times(tx: DataFrame, rules: DataFrame, times, step: timedelta,
+                         periods: list[int] | None = None) -> DataFrame:
+    """Rule breaches at several evaluation times over one table (no upper bound).
+
+    ``times`` lie on a grid of ``step`` from ``times[0]``.  Equivalent to
+    :func:`check_wallet_rules` at each time, but computed in one pass: per
+    wallet, buckets of rows and marker rows just before each window's lower
+    end share one running sum, and a window's count (or sum) is the wallet's
+    total minus the reading at its lower marker.
+    """
+    times = [as_utc(t) for t in times]
+    step_us = int(step.total_seconds() * 1_000_000)
+    if DAY_US % step_us:
+        raise ValueError("the evaluation step must divide a day")
+    per_day = DAY_US // step_us
+    base_us = int(times[0].timestamp() * 1_000_000)
+    index = [round((int(t.timestamp() * 1_000_000) - base_us) / step_us) for t in times]
+    rules_f = family_rules(rules).dropDuplicates(["rule_name", "period_days", "threshold", "family"])
+    if periods is None:
+        periods = _distinct_periods(rules_f, MAX_PERIOD_COLUMNS)
+        if periods is None:
+            raise ValueError(f"more than {MAX_PERIOD_COLUMNS} distinct rule periods")
+    if not periods:
+        return _empty(tx, _TIMED_ALERT_SCHEMA)
+    longest = max(periods)
+    earliest = min(times)
+    rows = tx.filter(F.col("timestamp_utc") >= ts_lit(cutoff(earliest, days=longest)))
+    d = F.unix_micros("timestamp_utc") - F.lit(base_us)
+    rem = F.pmod(d, F.lit(step_us))
+    half = F.lit(2) * ((d - rem) / F.lit(step_us)).cast("long") + F.when(rem != 0, 1).otherwise(0)
+    buckets = (rows.withColumn("e", half)
+               .groupBy("observed_wallet", "e")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"),
+                    F.count("amount").alias("na")))
+    s_type = buckets.schema["s"].dataType
+    marks = [F.struct(F.lit(p).alias("p"), ((F.col("i") - p * per_day) * 2 - 1).cast("long").alias("e"))
+             for p in periods]
+    markers = (buckets.select("observed_wallet").distinct()
+               .select("observed_wallet", F.explode(F.array(*[F.lit(i) for i in index])).alias("i"))
+               .select("observed_wallet", "i", F.explode(F.array(*marks)).alias("m"))
+               .select("observed_wallet", "m.e", F.lit(0).cast("long").alias("n"),
+                       F.lit(None).cast(s_type).alias("s"), F.lit(0).cast("long").alias("na"),
+                       "i", "m.p"))
+    both = (buckets.withColumn("i", F.lit(None).cast("int")).withColumn("p", F.lit(None).cast("int"))
+            .unionByName(markers))
+    run = Window.partitionBy("observed_wallet").orderBy("e").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("observed_wallet")
+    readings = (both.select("observed_wallet", "i", "p",
+                            (F.sum("n").over(whole) - F.sum("n").over(run)).alias("n"),
+                            (F.coalesce(F.sum("s").over(whole), F.lit(0)).cast(_DIFF)
+                             - F.coalesce(F.sum("s").over(run), F.lit(0)).cast(_DIFF)).alias("_s"),
+                            (F.sum("na").over(whole) - F.sum("na").over(run)).alias("_na"))
+                .filter(F.col("i").isNotNull())
+                .select("observed_wallet", "i", F.col("p").alias("period_days"), "n",
+                        F.when(F.col("_na") > 0, F.col("_s")).alias("s")))
+    groups = readings.join(_maybe_broadcast(rules_f), "period_days")
+    at = F.timestamp_micros(F.lit(base_us) + F.col("i").cast("long") * F.lit(step_us))
+    return _alerts_with_time(groups.withColumn("evaluated_at", at)).select(
+        "evaluated_at", *schemas.ALERT_COLUMNS)
+
+
 def _alerts_with_time(groups: DataFrame) -> DataFrame:
     metric = F.when(F.col("family") == "count", F.col("n").cast("double")).otherwise(
         F.col("s").cast("double"))

@@ -44,24 +44,22 @@ def ensure_utc(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables, archives and checkpoints written by jobs.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only a local-mode
-    session without that setting gets a private folder, created here and
-    registered as the checkpoint directory, so that tests and single-machine
-    runs work without configuration.
+    The cluster names it in ``spark.checkpoint.dir`` (or a checkpoint
+    directory set on the context).  Only a local-mode session with neither
+    gets a private folder, registered as its checkpoint directory, so that
+    tests and single-machine runs work without configuration.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="chainsentry-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if jdir.isDefined():
+        return str(jdir.get()).rstrip("/")
+    master = spark.sparkContext.master or ""
+    if not master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="chainsentry-"))
+    return str(spark.sparkContext._jsc.sc().getCheckpointDir().get()).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

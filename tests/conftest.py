@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -14,8 +13,6 @@ from chainsentry.session import build_session
 def spark():
     session = build_session("chainsentry-tests", master="local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="chainsentry-test-"))
     yield session
 
 
