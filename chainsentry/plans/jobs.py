@@ -291,6 +291,11 @@ def run_fetch_first_page(spark, folder):
     return _polls(spark, folder)
 
 
+def run_failed_fetches(spark, folder):
+    """Watched wallets whose first page failed on all three attempts, per cycle."""
+    return explorer.failed_fetches(_t(spark, folder, "explorer_pages"), _t(spark, folder, "watchlist"))
+
+
 def run_fetch_all_pages(spark, folder, max_pages=explorer.MAX_PAGES, page_limit=explorer.PAGE_LIMIT):
     return explorer.fetch_all_pages(_t(spark, folder, "explorer_pages"),
                                     _t(spark, folder, "watchlist"), max_pages, page_limit)
