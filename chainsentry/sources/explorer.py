@@ -34,9 +34,13 @@ def watched_wallets(watchlist: DataFrame) -> DataFrame:
     """
     order = F.struct(F.col("_metadata.file_path").alias("file_path"),
                      F.col("_metadata.row_index").alias("row_index"))
-    try:
-        ordered = watchlist.select(F.trim("wallet").alias("wallet"), order.alias("_o"))
-    except Exception:
+    ordered = None
+    if watchlist.inputFiles():
+        try:
+            ordered = watchlist.select(F.trim("wallet").alias("wallet"), order.alias("_o"))
+        except Exception:
+            ordered = None
+    if ordered is None:
         fallback = F.struct(F.lit("").alias("file_path"),
                             F.monotonically_increasing_id().alias("row_index"))
         ordered = watchlist.select(F.trim("wallet").alias("wallet"), fallback.alias("_o"))
