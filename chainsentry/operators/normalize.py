@@ -68,8 +68,11 @@ def derive(polls: DataFrame) -> DataFrame:
     amount_cd_failure, parse_failure, reject_reason``.
     """
     c = F.col
-    base = list(polls.columns)
-    df = polls.withColumn("_v", F.try_parse_json(c("raw")))
+    base = [n for n in polls.columns if n != "elem"]
+    # Elements fetched in this run arrive already parsed (``elem``); archived
+    # or external rows are parsed from their text.
+    parsed = c("elem") if "elem" in polls.columns else F.try_parse_json(c("raw"))
+    df = polls.withColumn("_v", parsed)
     # Lookups below an empty tokenInfo, trigger_info or parameter find nothing,
     # exactly as lookups in an empty object would, so every path starts at the
     # element itself.
@@ -208,7 +211,7 @@ def normalize_transactions(polls: DataFrame) -> DataFrame:
 
 def rejected_records(polls: DataFrame) -> DataFrame:
     """Quarantine rows: rejected elements with their reason and raw object."""
-    return rejected_from(derive(polls), polls.columns)
+    return rejected_from(derive(polls), [n for n in polls.columns if n != "elem"])
 
 
 def rejected_from(derived: DataFrame, columns: list[str]) -> DataFrame:

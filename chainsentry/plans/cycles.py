@@ -24,7 +24,7 @@ def cycle_batch(pages: DataFrame, watchlist: DataFrame, cycle_at) -> tuple[DataF
     failed = explorer.failed_fetches(cycle_pages, watchlist)
     stop = (failed.join(wallets.withColumnRenamed("wallet", "observed_wallet"), "observed_wallet")
             .agg(F.min("list_pos").alias("stop")).first()["stop"])
-    polls = explorer.fetch_first_page(cycle_pages, watchlist)
+    polls = explorer.first_page_elements(cycle_pages, watchlist)
     if stop is None:
         return polls, True
     bound = F.struct(F.lit(stop["file_path"]).alias("file_path"),
@@ -48,7 +48,7 @@ def etl_cycle(spark: SparkSession, pages: DataFrame, watchlist: DataFrame, facts
     polls = polls.persist()
     archive.raw_snapshot_write(polls.select("observed_wallet", "fetched_at", "pos", "raw"),
                                f"{workspace}/raw_archive")
-    derived_polls = polls.select("cycle_at", "observed_wallet", "fetched_at", "pos", "raw")
+    derived_polls = polls.select("cycle_at", "observed_wallet", "fetched_at", "pos", "raw", "elem")
     valid = normalize.load_projection(derived_polls)
     normalized = normalize.normalize_transactions(derived_polls)
     archive.structured_snapshot_write(

@@ -37,8 +37,9 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _polls(spark: SparkSession, folder: str) -> DataFrame:
-    return explorer.fetch_first_page(_t(spark, folder, "explorer_pages"),
-                                     _t(spark, folder, "watchlist"))
+    """First-page elements of every cycle, with each element already parsed."""
+    return explorer.first_page_elements(_t(spark, folder, "explorer_pages"),
+                                        _t(spark, folder, "watchlist"))
 
 
 # ---- transaction-table reads -------------------------------------------------
@@ -288,7 +289,8 @@ def run_publish_views(spark, folder, as_of=AS_OF):
 # ---- explorer polls and parsing ------------------------------------------------
 
 def run_fetch_first_page(spark, folder):
-    return _polls(spark, folder)
+    return explorer.fetch_first_page(_t(spark, folder, "explorer_pages"),
+                                     _t(spark, folder, "watchlist"))
 
 
 def run_failed_fetches(spark, folder):

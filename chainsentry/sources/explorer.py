@@ -48,35 +48,45 @@ def watched_wallets(watchlist: DataFrame) -> DataFrame:
             .groupBy("wallet").agg(F.min("_o").alias("list_pos")))
 
 
-def _success(body: F.Column, status: F.Column) -> F.Column:
-    return ((status == 200) & F.try_parse_json(body).isNotNull()
-            & F.ltrim(body).startswith("{"))
-
-
 def page_outcomes(pages: DataFrame, watchlist: DataFrame) -> DataFrame:
     """One row per (cycle, wallet, page_start) requested for a watched wallet.
 
-    Columns: ``cycle_at, wallet, page_start, page_limit, fetched_at, body``
-    of the lowest successful attempt (NULL when none succeeded) and
-    ``attempts`` (highest attempt number seen).
+    Columns: ``cycle_at, wallet, page_start, page_limit``; ``ok`` (some
+    attempt succeeded); ``fetched_at`` and ``elems`` (the body's ``data``
+    array as ``array<variant>``, NULL when missing) of the lowest successful
+    attempt; ``attempts`` (highest attempt number seen).  Each body is parsed
+    once; the chosen page travels as VARIANT values, never as text again.
     """
     wallets = watched_wallets(watchlist).select("wallet")
-    req = pages.withColumn("wallet", F.trim("wallet")).join(wallets, "wallet", "left_semi")
-    ok_attempt = F.when(_success(F.col("body"), F.col("http_status")), F.col("attempt"))
+    req = (pages.withColumn("wallet", F.trim("wallet")).join(wallets, "wallet", "left_semi")
+           .withColumn("_v", F.try_parse_json("body")))
+    ok = ((F.col("http_status") == 200) & F.col("_v").isNotNull()
+          & F.ltrim("body").startswith("{"))
+    ok_attempt = F.when(ok, F.col("attempt"))
+    chosen = F.struct(F.col("requested_at").alias("fetched_at"),
+                      F.try_variant_get("_v", "$.data", "array<variant>").alias("elems"),
+                      "page_limit")
     return (req.groupBy("cycle_at", "wallet", "page_start")
             .agg(F.min(ok_attempt).alias("ok_attempt"),
-                 F.min_by(F.struct(F.col("requested_at").alias("fetched_at"), "body", "page_limit"),
-                          F.coalesce(ok_attempt, F.lit(1 << 30))).alias("win"),
+                 F.min_by(chosen, F.coalesce(ok_attempt, F.lit(1 << 30))).alias("win"),
                  F.max("attempt").alias("attempts"))
             .select("cycle_at", "wallet", "page_start", "win.page_limit",
+                    F.col("ok_attempt").isNotNull().alias("ok"),
                     F.when(F.col("ok_attempt").isNotNull(), F.col("win.fetched_at")).alias("fetched_at"),
-                    F.when(F.col("ok_attempt").isNotNull(), F.col("win.body")).alias("body"),
+                    F.when(F.col("ok_attempt").isNotNull(), F.col("win.elems")).alias("elems"),
                     "attempts"))
 
 
-def _elements(body: F.Column) -> F.Column:
-    """The body's ``data`` array as ``array<variant>``; missing or null is NULL."""
-    return F.try_variant_get(F.try_parse_json(body), "$.data", "array<variant>")
+def first_page_elements(pages: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """:func:`fetch_first_page` plus ``elem``, each element as a VARIANT value.
+
+    Downstream parsing reads ``elem`` directly instead of re-parsing ``raw``.
+    """
+    first = page_outcomes(pages, watchlist).filter((F.col("page_start") == 0) & F.col("ok"))
+    return (first.select("cycle_at", F.col("wallet").alias("observed_wallet"), "fetched_at",
+                         F.posexplode("elems").alias("pos", "elem"))
+            .select("cycle_at", "observed_wallet", "fetched_at", F.col("pos").cast("int").alias("pos"),
+                    F.to_json("elem").alias("raw"), "elem"))
 
 
 def fetch_first_page(pages: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -86,18 +96,13 @@ def fetch_first_page(pages: DataFrame, watchlist: DataFrame) -> DataFrame:
     the element's JSON text.  Elements are kept as they are: no dedup and no
     validation.
     """
-    first = page_outcomes(pages, watchlist).filter(
-        (F.col("page_start") == 0) & F.col("body").isNotNull())
-    return (first.select("cycle_at", F.col("wallet").alias("observed_wallet"), "fetched_at",
-                         F.posexplode(_elements(F.col("body"))).alias("pos", "elem"))
-            .select("cycle_at", "observed_wallet", "fetched_at", F.col("pos").cast("int").alias("pos"),
-                    F.to_json("elem").alias("raw")))
+    return first_page_elements(pages, watchlist).drop("elem")
 
 
 def failed_fetches(pages: DataFrame, watchlist: DataFrame, page_start: int = 0) -> DataFrame:
     """Watched wallets whose first page failed on every one of its three attempts."""
     out = page_outcomes(pages, watchlist)
-    return (out.filter((F.col("page_start") == page_start) & F.col("body").isNull()
+    return (out.filter((F.col("page_start") == page_start) & ~F.col("ok")
                        & (F.col("attempts") >= MAX_ATTEMPTS))
             .select("cycle_at", F.col("wallet").alias("observed_wallet"), "attempts"))
 
@@ -117,15 +122,15 @@ def fetch_all_pages(pages: DataFrame, watchlist: DataFrame, max_pages: int = MAX
            .filter((F.col("page_start") >= 0) & (F.col("page_start") % page_limit == 0)
                    & (F.col("page_start") < max_pages * page_limit))
            .withColumn("j", (F.col("page_start") / page_limit).cast("int"))
-           .withColumn("n", F.coalesce(F.array_size(_elements(F.col("body"))), F.lit(0))))
+           .withColumn("n", F.coalesce(F.array_size("elems"), F.lit(0))))
     key = ["cycle_at", "wallet"]
     by_page = Window.partitionBy(*key).orderBy("j")
     marked = out.withColumn("rn", F.row_number().over(by_page) - 1)
     ends = (marked.groupBy(*key).agg(
         F.min(F.when(F.col("j") != F.col("rn"), F.col("rn"))).alias("first_gap"),
         F.count(F.lit(1)).alias("n_pages"),
-        F.min(F.when(F.col("body").isNotNull() & (F.col("n") == 0), F.col("j"))).alias("first_empty"),
-        F.min(F.when(F.col("body").isNull(), F.col("j"))).alias("first_fail"),
+        F.min(F.when(F.col("ok") & (F.col("n") == 0), F.col("j"))).alias("first_empty"),
+        F.min(F.when(~F.col("ok"), F.col("j"))).alias("first_fail"),
         F.max(F.when(F.col("j") == 0, F.col("fetched_at"))).alias("poll_at"))
         .withColumn("end", F.least(F.coalesce("first_gap", "n_pages"),
                                    F.coalesce("first_empty", F.lit(max_pages)), F.lit(max_pages)))
@@ -137,7 +142,7 @@ def fetch_all_pages(pages: DataFrame, watchlist: DataFrame, max_pages: int = MAX
                              F.lit(0)))
     return (offsets.select("cycle_at", F.col("wallet").alias("observed_wallet"),
                            F.col("poll_at").alias("fetched_at"), "page_start", "offset",
-                           F.posexplode(_elements(F.col("body"))).alias("i", "elem"))
+                           F.posexplode("elems").alias("i", "elem"))
             .select("cycle_at", "observed_wallet", "fetched_at", "page_start",
                     (F.col("offset") + F.col("i")).cast("int").alias("pos"),
                     F.to_json("elem").alias("raw")))

@@ -11,7 +11,8 @@ from chainsentry.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("chainsentry-tests", master="local[4]", shuffle_partitions=8)
+    session = build_session("chainsentry-tests", master="local[4]", shuffle_partitions=8,
+                            driver_memory="6g")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
