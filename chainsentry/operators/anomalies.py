@@ -4,9 +4,10 @@ Three rules, each written as aggregates that shrink the data before any
 per-wallet ordering:
 
 * ``large_transaction`` - amount above the wallet's median + 3 sample std.
-  Statistics are one aggregate per wallet, joined back to the rows (AQE turns
-  the join into a broadcast when the per-wallet table is small and splits the
-  hot wallet's partition otherwise).
+  The exact median comes from distributed selection; the statistics are one
+  row per wallet, joined back to the rows (AQE turns the join into a broadcast
+  when the per-wallet table is small and splits the hot wallet's partition
+  otherwise).
 * ``burst_activity`` - latest active day above twice the mean of the last
   seven active days.  Rows are first reduced to (wallet, day) counts, so the
   per-wallet window holds at most one row per day of the look-back.
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from chainsentry import schemas
 from chainsentry.functions.text import fixed, python_str
 from chainsentry.functions.timeops import cutoff, ts_lit, utc_day
+from chainsentry.operators.quantiles import exact_medians
 from chainsentry.operators.window import trailing_window
 
 LOOKBACK_DAYS = 30
@@ -38,17 +40,20 @@ APPROX_ACCURACY = 10_000
 def wallet_amount_stats(tx: DataFrame, as_of, days: float = LOOKBACK_DAYS) -> DataFrame:
     """Per wallet: non-NULL amount count, exact median, sample std, median + 3 std.
 
-    ``median`` is exact (the mean of the two middle values for an even count);
-    the std is NULL below two amounts, and so is the threshold.
+    ``median`` is exact (the mean of the two middle values for an even count),
+    found by distributed selection (:mod:`chainsentry.operators.quantiles`) so
+    a hot wallet is never held in one buffer; the std is a streaming aggregate.
+    The std is NULL below two amounts, and so is the threshold.
     """
+    window_rows = trailing_window(tx, as_of, days)
     amount = F.col("amount").cast("double")
-    return (trailing_window(tx, as_of, days)
-            .groupBy("observed_wallet")
-            .agg(F.count(amount).alias("n_amounts"),
-                 F.median(amount).alias("median_amount"),
-                 F.stddev_samp(amount).alias("std_amount"))
-            .withColumn("threshold",
-                        F.col("median_amount") + F.lit(STD_FACTOR) * F.col("std_amount")))
+    spread = (window_rows.groupBy("observed_wallet")
+              .agg(F.stddev_samp(amount).alias("std_amount")))
+    medians = exact_medians(window_rows, "observed_wallet", "amount")
+    return (medians.join(spread, "observed_wallet")
+            .select("observed_wallet", F.col("n").alias("n_amounts"),
+                    F.col("median").alias("median_amount"), "std_amount",
+                    (F.col("median") + F.lit(STD_FACTOR) * F.col("std_amount")).alias("threshold")))
 
 
 def approx_wallet_median(tx: DataFrame, as_of, days: float = LOOKBACK_DAYS,
