@@ -47,10 +47,9 @@ def wallet_amount_stats(tx: DataFrame, as_of, days: float = LOOKBACK_DAYS) -> Da
     """
     window_rows = trailing_window(tx, as_of, days)
     amount = F.col("amount").cast("double")
-    spread = (window_rows.groupBy("observed_wallet")
-              .agg(F.stddev_samp(amount).alias("std_amount")))
-    medians = exact_medians(window_rows, "observed_wallet", "amount")
-    return (medians.join(spread, "observed_wallet")
+    medians = exact_medians(window_rows, "observed_wallet", "amount",
+                            extra_aggs={"std_amount": F.stddev_samp(amount)})
+    return (medians
             .select("observed_wallet", F.col("n").alias("n_amounts"),
                     F.col("median").alias("median_amount"), "std_amount",
                     (F.col("median") + F.lit(STD_FACTOR) * F.col("std_amount")).alias("threshold")))
