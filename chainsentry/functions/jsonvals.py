@@ -23,7 +23,7 @@ def jtype(v: Column) -> Column:
     SQL NULL (an absent key) gives SQL NULL.  Written as one CASE over one
     ``schema_of_variant`` call so that it stays small when inlined.
     """
-    head = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
+    head = F.substring_index(F.substring_index(F.schema_of_variant(v), "<", 1), "(", 1)
     return (F.when(F.is_variant_null(v), F.lit("NULL"))
             .otherwise(F.when(head.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE",
                                         "FLOAT", "DECIMAL"), F.lit("NUMBER"))
