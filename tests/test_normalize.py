@@ -128,7 +128,7 @@ def test_documented_examples(spark):
     assert got[27]["amount"] == Decimal("0.00000002")
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1", "odd"])
 def test_recorded_polls_follow_the_rules(spark, data_root, odd, which):
     folder = odd if which == "odd" else f"{data_root}/{which}"
     polls = explorer.fetch_first_page(read_named(spark, folder, "explorer_pages"),
