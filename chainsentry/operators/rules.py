@@ -8,7 +8,7 @@ never match.  A transaction pairs with a family rule when
 its pair count (count family) or summed amount (volume family) is strictly
 above the threshold.
 
-Plan shape: the reference formulation is a theta join of every transaction
+Plan shape: the direct formulation is a theta join of every transaction
 with every rule.  Here the rules contribute only their distinct look-back
 periods to the plan: one pass over the transactions computes, per wallet,
 a conditional count and sum for each period (partial aggregation before the
