@@ -196,3 +196,19 @@ def test_failure_log_and_history_append_once(spark):
     hist = alerting.append_metrics_snapshot(spark, tx, f"{root}/hist", as_of).collect()
     assert [(h["total_tx"], h["monto_total"]) for h in hist] == [(1, None)]
     assert alerting.append_metrics_snapshot(spark, tx, f"{root}/hist", as_of).count() == 0
+
+
+def test_anomaly_export_writes_nulls_and_keeps_non_ascii(spark):
+    folder = tempfile.mkdtemp(prefix="anomaly-export-")
+    rows = spark.createDataFrame(
+        [("W", None, "burst_activity", None, "Frecuencia diaria (3) es > 2x del promedio semanal (1.3)"),
+         ("W", "t1", "large_transaction", 5.0, "El monto 5.00 supera 3 desviaciones estándar sobre la mediana (1.00)")],
+        schemas.ANOMALIES)
+    out = exports.export(spark, lambda: rows, folder, "anomalies", T0, schemas.ANOMALIES)
+    assert sorted((tuple(r) for r in out.collect()), key=repr) == sorted(
+        (tuple(r) for r in rows.collect()), key=repr)
+    path = os.path.join(folder, "anomalies_20261031T120000Z")
+    text = "".join(open(os.path.join(path, f), encoding="utf-8").read()
+                   for f in os.listdir(path) if f.endswith(".json"))
+    assert '"transaction_id":null' in text and '"amount":null' in text
+    assert "estándar" in text
