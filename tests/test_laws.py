@@ -71,3 +71,18 @@ def test_etl_cycle_equals_upsert_of_that_cycle(spark, sf001):
 
 def test_work_root_runs_are_separate(spark):
     assert new_run_dir(spark, "x") != new_run_dir(spark, "x")
+
+
+def test_rule_alert_cycle_exports_old_and_new_breaches(spark, sf001):
+    from chainsentry.operators import rules
+    got = jobs.run_rule_alert_cycle(spark, sf001)
+    log = read_named(spark, sf001, "alert_rules_log")
+    new = rules.new_alert_log_rows(
+        rules.check_wallet_rules(read_named(spark, sf001, "transactions"),
+                                 read_named(spark, sf001, "alert_thresholds"), jobs.AS_OF),
+        jobs.AS_OF, 10 ** 12)
+    want = rules.alerts_export_rows(log.unionByName(new), jobs.AS_OF)
+    cols = ["WALLET", "RULE", "VALUE", "THRESHOLD", "TIMESTAMP"]
+    assert _canon(got, cols) == _canon(want, cols)
+    assert got.count() > log.filter(F.col("alert_time") >= ts_lit("2026-10-31 23:00:00")).filter(
+        F.col("status") == "ALERT").count()
