@@ -50,3 +50,25 @@ def test_complete_cycle_keeps_every_wallet(spark):
     polls, complete = cycles.cycle_batch(_pages(spark), _watchlist(spark, ["W1", "W3"]), T0)
     assert complete
     assert sorted(r["observed_wallet"] for r in polls.collect()) == ["W1", "W3"]
+
+
+def test_complete_cycle_writes_every_artifact(spark, sf001):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from chainsentry.functions.timeops import ts_lit
+    from chainsentry.sources.tables import read_named
+    pages = read_named(spark, sf001, "explorer_pages")
+    cycle_at = pages.agg(F.max("cycle_at")).first()[0]
+    as_of = pages.filter(F.col("cycle_at") == ts_lit(cycle_at)).agg(F.max("requested_at")).first()[0]
+    work = tempfile.mkdtemp(prefix="cycle-")
+    cycles.etl_cycle(spark, pages, read_named(spark, sf001, "watchlist"),
+                     read_named(spark, sf001, "transactions"),
+                     read_named(spark, sf001, "alert_rules_log"), cycle_at, as_of, work)
+    names = set(os.listdir(work))
+    assert {"raw_archive", "structured_archive", "quarantine", "transactions",
+            "wallet_metrics", "exports"} <= names
+    exported = os.listdir(os.path.join(work, "exports"))
+    assert any(n.startswith("anomalies_") for n in exported)
+    assert any(n.startswith("alerts_") for n in exported)
