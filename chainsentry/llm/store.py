@@ -19,9 +19,9 @@ class Workspace:
         self.root = new_run_dir(spark, job)
         self._made = 0
 
-    def save(self, df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
+    def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as Parquet and return the written table."""
         self._made += 1
         path = f"{self.root}/{self._made:02d}-{name}"
-        df.write.option("compression", codec).parquet(path)
+        df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
