@@ -20,18 +20,21 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsentry.llm.components import components
+from chainsentry.llm.packing import pack, unpack
 from chainsentry.llm.store import Workspace
 from chainsentry.llm.words import mix, scan, shingles
 
 #: Ratio of the largest to the smallest set size in a band.
 BAND_RATIO = 1.4
-#: Segments with at most this many shingles say little and get no key, as long
-#: as a document has no more of them than it has spare segments.
-POOR = 1
+#: One more segment is cut for this many differences a pair may have.  A linked pair
+#: agrees in all those spare ones and one more, so a set with fewer shared
+#: segments has no partner.
+SPARE = 5
 #: Bits of the filter that selects the documents whose sets are compared (1 MB).
 FILTER_BITS = 1 << 23
 
@@ -40,7 +43,13 @@ FILTER_BITS = 1 << 23
 BLOCK_ROWS = 2000
 BUCKET_ROWS = 2000
 
-SKETCH_SCHEMA = "doc_id long, n_shingles long, sig long, bits binary, keys array<long>"
+#: Documents per task that looks for shared keys.
+DOCS_PER_OWNER = 4_000
+
+#: ``bits`` is a document's sketch and ``coarse`` one of half the size, for large groups.
+SKETCH_SCHEMA = "doc_id long, n_shingles long, sig long, bits binary, coarse binary, needs array<long>, owner long, keys binary, sets binary, names binary"
+_SKETCH_NAMES = ["doc_id", "n_shingles", "sig", "bits", "coarse", "needs", "owner", "keys", "sets", "names"]
+_SKETCH_TYPES = [pa.int64()] * 3 + [pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.int64()] + [pa.binary()] * 3
 SET_SCHEMA = "sig long, members binary"
 
 
@@ -52,7 +61,7 @@ def cuts(band: int, threshold: Fraction) -> tuple[int, int]:
     """(segments, spare segments) for pairs whose larger set lies in ``band``."""
     largest = int(np.ceil(BAND_RATIO ** (band + 1)))
     budget = int(2 * largest * (1 - threshold) / (1 + threshold))
-    spare = min(2, budget // 8)
+    spare = budget // SPARE
     return budget + 1 + spare, spare
 
 
@@ -60,8 +69,8 @@ def segment_keys(members: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Keys of the sketch segments under which a set looks for partners.
 
     The set meets partners of its own band there, and larger partners of the
-    next band if its size allows any.  Sets too small to have a partner but
-    an equal one get no key.
+    next band if its size allows any.  The lowest bit tells the two apart.  Sets too
+    small to have a partner but an equal one get no key.
     """
     n, out = len(members), []
     own = band_of(n)
@@ -77,12 +86,17 @@ def segment_keys(members: np.ndarray, threshold: Fraction) -> np.ndarray:
         full = np.flatnonzero(sizes)
         folded = np.zeros(segments, dtype=np.uint64)
         folded[full] = np.bitwise_xor.reduceat(members[order], (np.cumsum(sizes) - sizes)[full])
-        rich = np.flatnonzero(sizes > POOR)
-        use = rich if segments - len(rich) <= spare else np.arange(segments)
-        out.append(mix(folded[use] ^ mix(use.astype(np.uint64) + np.uint64(band << 40))))
+        keys = mix(folded ^ mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 40)))
+        out.append(keys & ~np.uint64(1) | np.uint64(band & 1))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+def keys_needed(n: int, threshold: Fraction) -> list[int]:
+    """Shared keys that a set of ``n`` has if it has a partner, for keys with lowest bit 0 and 1."""
+    bands = sorted((band_of(n), band_of(n) + 1), key=lambda band: band & 1)
+    return [cuts(band, threshold)[1] + 1 for band in bands]
+
+
 def parity_sketch(members: np.ndarray) -> np.ndarray:
     """One bit for each hash value, flipped by every member; 2 to 4 bits a member."""
     size = max(64, 1 << int(2 * len(members)).bit_length())
@@ -105,24 +119,64 @@ def signature(members: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(members)) ^ np.uint64(len(members))).view(np.int64)[0])
 
 
-def _sketches(width: int, threshold: Fraction):
+def _sketches(width: int, threshold: Fraction, owners: int):
+    """A row per document, and the segment keys of each batch for every owner of keys."""
+    shift = np.uint64(64 - owners.bit_length() + 1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: list[tuple] = []
+            sizes, sigs, bits, coarse, needs, keys = [], [], [], [], [], {}
             for _, members in shingle_sets(batch.column(1), width):
-                rows.append((len(members), signature(members), segment_keys(members, threshold).view(np.int64),
-                             parity_sketch(members).tobytes()) if len(members)
-                            else (0, None, np.zeros(0, np.int64), None))
-            sizes = np.cumsum([0, *(len(r[2]) for r in rows)])
-            flat = np.concatenate([r[2] for r in rows]) if rows else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([r[0] for r in rows], pa.int64()),
-                 pa.array([r[1] for r in rows], pa.int64()), pa.array([r[3] for r in rows], pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(flat))],
-                names=["doc_id", "n_shingles", "sig", "bits", "keys"])
+                sizes.append(len(members))
+                sigs.append(signature(members) if len(members) else None)
+                sketch = parity_sketch(members)
+                bits.append(sketch.tobytes() if len(members) else None)
+                coarse.append(_fold(sketch, max(1, len(sketch) // 2)).tobytes() if len(members) else None)
+                needs.append(keys_needed(len(members), threshold) if len(members) else None)
+                if len(members) and sigs[-1] not in keys:  # copies say nothing new
+                    keys[sigs[-1]] = segment_keys(members, threshold)
+            nothing = [None] * len(sizes)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(
+                (sizes, sigs, bits, coarse, needs, nothing, nothing, nothing, nothing), _SKETCH_TYPES[1:]))], names=_SKETCH_NAMES)
+            if rows := list(_for_owners(keys, shift, owners)):
+                columns = zip(*rows)
+                nothing = [None] * len(rows)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                    (*[nothing] * 6, *columns), _SKETCH_TYPES)], names=_SKETCH_NAMES)
     return run
 
 
+def _for_owners(keys: dict[int, np.ndarray], shift: np.uint64, owners: int) -> Iterator[tuple]:
+    """(owner, ascending keys, number of each key's set, signatures of the sets), packed."""
+    flat = np.concatenate([*keys.values(), np.zeros(0, np.uint64)])
+    order = np.argsort(flat)
+    sets, flat = np.repeat(np.arange(len(keys)), [len(k) for k in keys.values()])[order], flat[order]
+    names = np.fromiter(keys, np.int64, len(keys))
+    edges = np.searchsorted(flat >> shift, np.arange(owners + 1)) if owners > 1 else [0, len(flat)]
+    for owner, (start, end) in enumerate(zip(edges[:-1], edges[1:])):
+        if end > start:
+            used, number = np.unique(sets[start:end], return_inverse=True)
+            yield (owner, pack(np.diff(flat[start:end], prepend=np.uint64(0))), pack(number.astype(np.uint32)),
+                   pack(names[used]))
+
+
+def _shared_keys(table: pa.Table) -> pa.Table:
+    """The keys of one owner that several different sets have, with those sets."""
+    keys, sets = [], []
+    for row in range(len(table)):
+        keys.append(np.cumsum(unpack(table.column("keys")[row], np.uint64), dtype=np.uint64))
+        sets.append(unpack(table.column("names")[row], np.int64)[unpack(table.column("sets")[row], np.uint32)])
+    key, sig = np.concatenate(keys), np.concatenate(sets)
+    order = np.argsort(key, kind="stable")
+    key, sig = key[order], sig[order]
+    again = np.append(False, key[1:] == key[:-1])
+    shared = pa.table({"key": key[again | np.append(again[1:], False)].view(np.int64),
+                       "sig": sig[again | np.append(again[1:], False)]})
+    shared = shared.group_by(["key", "sig"]).aggregate([])
+    several = shared.group_by("key").aggregate([("sig", "count")])
+    return shared.join(several.filter(pa.compute.greater(several["sig_count"], 1)).select(["key"]), "key", join_type="left semi")
+
+
 def _chosen_sets(width: int, bits: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,6 +239,17 @@ class _Links:
             .mapInArrow(_similar(self.threshold), "a long, b long"), "links")
 
 
+def _enough_shared(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Leave out sets that share too few keys to have a partner, then keys left with one set."""
+    side = F.col("key").bitwiseAND(1)
+    counts = rows.groupBy("sig", side.alias("side")).agg(F.count("*").alias("n"))
+    rich = (counts.join(nodes.select("sig", "needs"), "sig")
+            .filter(F.col("n") >= F.get("needs", F.col("side"))).select("sig", "side"))
+    kept = rows.withColumn("side", side).join(rich, ["sig", "side"], "left_semi").select("key", "sig")
+    several = kept.groupBy("key").agg(F.min("sig").alias("low"), F.max("sig").alias("high")).filter("low < high")
+    return kept.join(several, "key", "left_semi")
+
+
 def _hubs(rows: DataFrame) -> DataFrame:
     """Pairs of every set with the hub of each of its keys.
 
@@ -197,6 +262,25 @@ def _hubs(rows: DataFrame) -> DataFrame:
     return _ordered(rows.join(hub, "key").filter("sig <> b").select(F.col("sig").alias("a"), "b"))
 
 
+def _near(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs whose sketches are near enough for their sets to be."""
+    share = (1 - threshold) / (1 + threshold)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            budget = (batch.column(2).to_numpy() + batch.column(3).to_numpy()) * share.numerator
+            keep = np.zeros(len(batch), dtype=bool)
+            for i, (x, y) in enumerate(zip(batch.column(4), batch.column(5))):
+                a, b = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
+                width = min(len(a), len(b))
+                apart = int(np.bitwise_count(_fold(a, width) ^ _fold(b, width)).sum())
+                keep[i] = apart * share.denominator <= budget[i]
+            yield batch.select([0, 1]).filter(pa.array(keep))
+    side = lambda key: nodes.select(F.col("sig").alias(key), F.col("n_shingles").alias(f"n_{key}"), F.col("bits").alias(f"bits_{key}"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "n_b", "bits_a", "bits_b")
+            .mapInArrow(run, "a long, b long"))
+
+
 def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -210,13 +294,13 @@ def _unsettled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return named.join(mixed.select("key", "size"), "key")
 
 
-def _blocks(rows: DataFrame, spark: SparkSession) -> DataFrame:
+def _blocks(rows: DataFrame, sketches: DataFrame) -> DataFrame:
     """Deal large keys out: each pair of a key's blocks becomes a group of its own."""
     parts = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("sig"), parts.cast("long")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.struct(
         F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), own.alias("own")))
-    dealt = rows.select("sig", "component", "bits", "n_shingles", "key", F.explode(pairs).alias("at"))
+    dealt = rows.join(sketches, "sig").select("sig", "component", "bits", "n_shingles", "key", F.explode(pairs).alias("at"))
     tasks = max(1, int(rows.agg(F.sum(parts)).first()[0] or 0) // BUCKET_ROWS)
     return (dealt.withColumn("group", F.xxhash64("key", "at.low", "at.high"))
             .withColumn("side", (F.col("at.own") == F.col("at.low")).cast("int"))
@@ -277,21 +361,24 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5,
     """
     limit, work = Fraction(threshold), Workspace(spark, "similar-documents")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = work.save(docs.mapInArrow(_sketches(width, limit), SKETCH_SCHEMA), "sketches")
-    nodes = work.save(sketches.filter("sig is not null").groupBy("sig")
-                      .agg(F.min("doc_id").alias("first_id")), "nodes")
-    keyed = sketches.select(F.explode("keys").alias("key"), "sig").repartition("key")
-    spread = keyed.groupBy("key").agg(F.min("sig").alias("low"), F.max("sig").alias("high")).filter("low < high")
-    shared = work.save(keyed.join(spread, "key", "left_semi").distinct(), "shared-segments")
+    owners = 1 << (docs.count() // DOCS_PER_OWNER).bit_length()
+    cut = work.save(docs.mapInArrow(_sketches(width, limit, owners), SKETCH_SCHEMA), "sketches")
+    sketches = cut.filter("owner is null").select("doc_id", "n_shingles", "sig", "bits", "coarse", "needs")
+    nodes = work.save(sketches.filter("sig is not null").groupBy("sig").agg(
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"),
+        F.first("coarse").alias("coarse"), F.first("needs").alias("needs")), "nodes")
+    shared = work.save(cut.filter("owner is not null").select("owner", "keys", "sets", "names").groupBy("owner")
+                       .applyInArrow(_shared_keys, "key long, sig long"), "shared-segments")
+    for _ in range(2):
+        shared = work.save(_enough_shared(shared, nodes), "shared-segments")
 
     verifier = _Links(docs, nodes, width, limit, work)
-    links = verifier.verify(work.save(_hubs(shared), "hub-pairs"))
+    links = verifier.verify(work.save(_near(_hubs(shared), nodes, limit), "hub-pairs"))
     labels = components(links, work)
-    mixed = work.save(_unsettled(shared, labels)
-                      .join(sketches.dropDuplicates(["sig"]).select("sig", "n_shingles", "bits"), "sig"), "mixed")
-    close = (_blocks(mixed, spark).groupBy("bucket")
+    mixed = work.save(_unsettled(shared, labels), "mixed")
+    close = (_blocks(mixed, nodes.select("sig", "n_shingles", F.col("coarse").alias("bits"))).groupBy("bucket")
              .applyInArrow(_close_pairs(limit), "a long, b long"))
-    late = verifier.verify(work.save(_ordered(close), "late-pairs"))
+    late = verifier.verify(work.save(_near(_ordered(close), nodes, limit), "late-pairs"))
     labels = components(links.union(late), work)
 
     group = nodes.join(labels.withColumnRenamed("node", "sig"), "sig")
