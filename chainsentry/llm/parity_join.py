@@ -46,7 +46,10 @@ BUCKET_ROWS = 2000
 #: Documents per task that looks for shared keys.
 DOCS_PER_OWNER = 4_000
 
-#: ``bits`` is a document's sketch and ``coarse`` one of half the size, for large groups.
+#: ``bits`` is a document's sketch; ``coarse`` is the one sent for each shared key,
+#: of half the size if that is more than this many 64-bit words.
+COARSE_WORDS = 32
+
 SKETCH_SCHEMA = "doc_id long, n_shingles long, sig long, bits binary, coarse binary, needs array<long>, owner long, keys binary, sets binary, names binary"
 _SKETCH_NAMES = ["doc_id", "n_shingles", "sig", "bits", "coarse", "needs", "owner", "keys", "sets", "names"]
 _SKETCH_TYPES = [pa.int64()] * 3 + [pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.int64()] + [pa.binary()] * 3
@@ -131,7 +134,8 @@ def _sketches(width: int, threshold: Fraction, owners: int):
                 sigs.append(signature(members) if len(members) else None)
                 sketch = parity_sketch(members)
                 bits.append(sketch.tobytes() if len(members) else None)
-                coarse.append(_fold(sketch, max(1, len(sketch) // 2)).tobytes() if len(members) else None)
+                half = len(sketch) // 2 if len(sketch) > COARSE_WORDS else len(sketch)
+                coarse.append(_fold(sketch, half).tobytes() if len(members) else None)
                 needs.append(keys_needed(len(members), threshold) if len(members) else None)
                 if len(members) and sigs[-1] not in keys:  # copies say nothing new
                     keys[sigs[-1]] = segment_keys(members, threshold)
@@ -337,7 +341,8 @@ def _close_pairs(threshold: Fraction):
                 left.append(np.full(len(near), sig[i]))
                 right.append(sig[near])
         empty = [np.zeros(0, np.int64)]
-        return pa.table({"a": np.concatenate(left or empty), "b": np.concatenate(right or empty)})
+        pairs = pa.table({"a": np.concatenate(left or empty), "b": np.concatenate(right or empty)})
+        return pairs.group_by(["a", "b"]).aggregate([])  # a pair may share several keys
     return run
 
 
