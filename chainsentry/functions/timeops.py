@@ -35,8 +35,11 @@ def ts_lit(value) -> Column:
 
 
 def cutoff(as_of, days: float = 0, hours: float = 0, minutes: float = 0) -> datetime:
-    """``as_of`` minus a look-back, as a UTC datetime."""
-    return as_utc(as_of) - timedelta(days=days, hours=hours, minutes=minutes)
+    """``as_of`` minus a look-back, as a UTC datetime; a longer one than the calendar goes back to its start."""
+    try:
+        return as_utc(as_of) - timedelta(days=days, hours=hours, minutes=minutes)
+    except OverflowError:
+        return datetime(1, 1, 2, tzinfo=UTC)
 
 
 def since(col: str | Column, start) -> Column:
@@ -76,6 +79,11 @@ def stamp_text(value) -> str:
     return as_utc(value).strftime("%Y%m%dT%H%M%SZ")
 
 
+def key_text(value) -> str:
+    """A UTC stamp with microseconds, which tells apart two runs in one second."""
+    return as_utc(value).strftime("%Y%m%dT%H%M%S.%fZ")
+
+
 def stamp_col(col: str | Column) -> Column:
     """Column form of :func:`stamp_text`."""
     c = F.col(col) if isinstance(col, str) else col

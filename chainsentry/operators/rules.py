@@ -67,6 +67,16 @@ def family_rules(rules: DataFrame) -> DataFrame:
             .filter(F.col("family").isNotNull() & F.col("period_days").isNotNull()))
 
 
+def _rule_groups(rules: DataFrame) -> DataFrame:
+    """Distinct family rules; ``copies`` says how often each stands in the table.
+
+    Identical rule rows are one group to which every row adds its pairs, so the
+    group's count and sum are those of one rule times the copies.
+    """
+    return (family_rules(rules).groupBy("rule_name", "period_days", "threshold", "family")
+            .agg(F.count(F.lit(1)).alias("copies")))
+
+
 _PAIR_SCHEMA = ("tx_id string, observed_wallet string, timestamp_utc timestamp, "
                 "amount decimal(38,8), rule_name string, period_days int, threshold double, "
                 "family string")
@@ -89,6 +99,11 @@ def _maybe_broadcast(df: DataFrame, bound: int = MAX_BROADCAST_RULES) -> DataFra
     return F.broadcast(df) if _small(df, bound) else df
 
 
+def _all_periods(rules_f: DataFrame) -> list[int]:
+    """Sorted distinct periods of the rules, a hand-kept control table."""
+    return sorted(r[0] for r in rules_f.select("period_days").distinct().collect())
+
+
 def _distinct_periods(rules_f: DataFrame, bound: int) -> list[int] | None:
     """Sorted distinct periods, or None when there are more than ``bound``."""
     rows = rules_f.select("period_days").distinct().limit(bound + 1).collect()
@@ -140,7 +155,7 @@ def rule_window_join(tx: DataFrame, rules: DataFrame, as_of) -> DataFrame:
 
 def _alerts_from_groups(groups: DataFrame) -> DataFrame:
     """Alert rows from (wallet, rule, n, s) groups: strict breaches only."""
-    metric = F.when(F.col("family") == "count", F.col("n").cast("double")).otherwise(
+    metric = F.col("copies") * F.when(F.col("family") == "count", F.col("n").cast("double")).otherwise(
         F.col("s").cast("double"))
     return (groups.withColumn("metric_value", metric)
             .filter((F.col("n") > 0) & (F.col("metric_value") > F.col("threshold")))
@@ -152,11 +167,11 @@ def _alerts_from_groups(groups: DataFrame) -> DataFrame:
 def rule_alerts(tx: DataFrame, rules: DataFrame, as_of) -> DataFrame:
     """Count- and volume-rule breaches at ``as_of``, with a ``family`` column.
 
-    Identical rule rows form one group.  A group whose amounts are all NULL has
+    Identical rule rows form one group, to which each adds its pairs.  A group whose amounts are all NULL has
     a NULL sum and never breaches a volume rule; a NULL threshold never
     breaches.
     """
-    rules_f = family_rules(rules).dropDuplicates(["rule_name", "period_days", "threshold", "family"])
+    rules_f = _rule_groups(rules)
     periods = _distinct_periods(rules_f, MAX_PERIOD_COLUMNS)
     if periods is None:
         return _rule_alerts_by_day_buckets(tx, rules_f, as_of)
@@ -192,7 +207,7 @@ def _rule_alerts_by_day_buckets(tx: DataFrame, rules_f: DataFrame, as_of) -> Dat
                .groupBy("observed_wallet", "k")
                .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")))
     groups = (buckets.join(_expanded_rules(rules_f, bounds["lo"]), "k")
-              .groupBy("observed_wallet", "rule_name", "period_days", "threshold", "family")
+              .groupBy("observed_wallet", "rule_name", "period_days", "threshold", "family", "copies")
               .agg(F.sum("n").alias("n"), F.sum("s").alias("s")))
     return _alerts_from_groups(groups)
 
@@ -243,10 +258,8 @@ def rule_alerts_over_time(tx: DataFrame, rules: DataFrame, start, end,
     base_us = int(times[0].timestamp() * 1_000_000)
     n_times = len(times)
 
-    rules_f = family_rules(rules).dropDuplicates(["rule_name", "period_days", "threshold", "family"])
-    periods = _distinct_periods(rules_f, MAX_PERIOD_COLUMNS)
-    if periods is None:
-        raise ValueError(f"more than {MAX_PERIOD_COLUMNS} distinct rule periods")
+    rules_f = _rule_groups(rules)
+    periods = _all_periods(rules_f)
     out_cols = ["evaluated_at"] + schemas.ALERT_COLUMNS
     usable = [p for p in periods if p >= 0]
     if not usable:
@@ -313,11 +326,9 @@ def rule_alerts_at_times(tx: DataFrame, rules: DataFrame, times, step: timedelta
     per_day = DAY_US // step_us
     base_us = int(times[0].timestamp() * 1_000_000)
     index = [round((int(t.timestamp() * 1_000_000) - base_us) / step_us) for t in times]
-    rules_f = family_rules(rules).dropDuplicates(["rule_name", "period_days", "threshold", "family"])
+    rules_f = _rule_groups(rules)
     if periods is None:
-        periods = _distinct_periods(rules_f, MAX_PERIOD_COLUMNS)
-        if periods is None:
-            raise ValueError(f"more than {MAX_PERIOD_COLUMNS} distinct rule periods")
+        periods = _all_periods(rules_f)
     if not periods:
         return _empty(tx, _TIMED_ALERT_SCHEMA)
     longest = max(periods)
@@ -359,7 +370,7 @@ def rule_alerts_at_times(tx: DataFrame, rules: DataFrame, times, step: timedelta
 
 
 def _alerts_with_time(groups: DataFrame) -> DataFrame:
-    metric = F.when(F.col("family") == "count", F.col("n").cast("double")).otherwise(
+    metric = F.col("copies") * F.when(F.col("family") == "count", F.col("n").cast("double")).otherwise(
         F.col("s").cast("double"))
     return (groups.withColumn("metric_value", metric)
             .filter((F.col("n") > 0) & (F.col("metric_value") > F.col("threshold")))
@@ -407,7 +418,7 @@ WITH r AS (
   SELECT rule_name, period_days, threshold,
          CASE WHEN starts_with(rule_name, 'Transaction Count Rule') THEN 'count'
               WHEN starts_with(rule_name, 'Transaction Volume Rule') THEN 'volume' END AS family
-  FROM (SELECT DISTINCT rule_name, period_days, threshold FROM alert_thresholds)
+  FROM alert_thresholds
   WHERE period_days IS NOT NULL
 ), g AS (
   SELECT r.rule_name, t.observed_wallet AS wallet, r.period_days, r.threshold, r.family,
@@ -456,7 +467,7 @@ WITH times AS (
   SELECT rule_name, period_days, threshold,
          CASE WHEN starts_with(rule_name, 'Transaction Count Rule') THEN 'count'
               WHEN starts_with(rule_name, 'Transaction Volume Rule') THEN 'volume' END AS family
-  FROM (SELECT DISTINCT rule_name, period_days, threshold FROM alert_thresholds)
+  FROM alert_thresholds
   WHERE period_days IS NOT NULL
 ), g AS (
   SELECT times.t AS evaluated_at, r.rule_name, x.observed_wallet AS wallet, r.period_days,

@@ -320,7 +320,11 @@ def run_scale_amount(spark, folder):
 
 
 def run_validate_transactions(spark, folder):
-    return normalize.validate_transactions(_polls(spark, folder))
+    """Validated records; those rejected are also written to a quarantine with reason and raw object."""
+    polls = _polls(spark, folder)
+    rejected = normalize.rejected_from(normalize.derive(polls), ["cycle_at", "observed_wallet", "fetched_at", "pos", "raw"])
+    rejected.write.parquet(new_run_dir(spark, "quarantine"))
+    return normalize.validate_transactions(polls)
 
 
 def run_normalize_transactions(spark, folder):

@@ -58,7 +58,7 @@ def page_outcomes(pages: DataFrame, watchlist: DataFrame) -> DataFrame:
     once; the chosen page travels as VARIANT values, never as text again.
     """
     wallets = watched_wallets(watchlist).select("wallet")
-    req = (pages.withColumn("wallet", F.trim("wallet")).join(wallets, "wallet", "left_semi")
+    req = (pages.filter(F.col("attempt") <= MAX_ATTEMPTS).withColumn("wallet", F.trim("wallet")).join(wallets, "wallet", "left_semi")
            .withColumn("_v", F.try_parse_json("body")))
     ok = ((F.col("http_status") == 200) & F.col("_v").isNotNull()
           & F.ltrim("body").startswith("{"))

@@ -47,11 +47,25 @@ def test_window_bound_is_inclusive_and_later_rows_count(spark):
     assert pairs == 3
 
 
-def test_identical_rule_rows_form_one_group(spark):
+def test_identical_rule_rows_add_their_pairs_to_one_group(spark):
     tx = _tx(spark, [{"ts": AS_OF - dt.timedelta(hours=1)}] * 3)
     r = _rules(spark, [("Transaction Count Rule - 7d", 7, 1.0)] * 2)
     got = rules.count_rule_alerts(tx, r, AS_OF).collect()
-    assert [(g["metric_value"], g["period"], g["status"]) for g in got] == [(3.0, "7 days", "ALERT")]
+    assert [(g["metric_value"], g["period"], g["status"]) for g in got] == [(6.0, "7 days", "ALERT")]
+
+
+def test_repeated_and_many_rules_agree_on_every_path(spark, monkeypatch):
+    tx = _tx(spark, [{"ts": AS_OF - dt.timedelta(days=d), "amount": Decimal(10)} for d in (1, 2, 60)])
+    many = [(f"Transaction Count Rule - {p}d", p, 0.0) for p in range(1, 70)]
+    r = _rules(spark, [("Transaction Volume Rule - 7d", 7, 1.0)] * 2 + many + [("Transaction Count Rule - long", 1_000_000, 0.0)])
+    told = lambda rows: sorted((g["rule_name"], g["metric_value"]) for g in rows)
+    bucketed = told(rules.check_wallet_rules(tx, r.filter("period_days < 100"), AS_OF).collect())
+    monkeypatch.setattr(rules, "MAX_PERIOD_COLUMNS", 1000)
+    direct = told(rules.check_wallet_rules(tx, r, AS_OF).collect())
+    assert ("Transaction Volume Rule - 7d", 40.0) in direct and ("Transaction Count Rule - long", 3.0) in direct
+    assert bucketed == [g for g in direct if "long" not in g[0]]
+    replayed = rules.rule_alerts_over_time(tx, r.filter("period_days < 100"), AS_OF, AS_OF).collect()
+    assert told(replayed) == bucketed
 
 
 def test_replay_matches_one_evaluation_per_time(spark):
