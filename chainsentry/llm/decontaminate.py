@@ -9,7 +9,6 @@ algorithm gives the edit distance.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -21,12 +20,10 @@ from pyspark.sql import functions as F
 #: Characters of test items that one automaton holds; more items take more passes.
 BLOCK_CHARS = 5_000_000
 
-_SPACE = re.compile(r"[\x20\x09-\x0D]+")
-
 
 def normalised(text: str | None) -> str:
     """Lower case, with runs of white space as one space and none at the ends."""
-    return _SPACE.sub(" ", (text or "").lower()).strip(" ")
+    return " ".join((text or "").lower().split())
 
 
 def edit_distance_within(pattern: str, text: str) -> int:
