@@ -1,0 +1,74 @@
+"""A table kept by calendar day, where a commit replaces only the days it names.
+
+Each commit writes its days to a folder of its own and then records, in a small
+log, which folder holds each of them.  Readers take a day from its latest commit,
+so days that no commit names again keep their files, earlier states stay readable,
+and an attempt that died half-way is never seen.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+
+from chainsentry.session import list_dir
+from chainsentry.sources import tables
+
+NO_DAY = "none"
+COMMITS = StructType([StructField("day", StringType()), StructField("commit", LongType()),
+                      StructField("folder", StringType()), StructField("has_rows", BooleanType())])
+
+
+def day_of(time: str | Column) -> Column:
+    """The UTC day of a time as text; rows without a time share one day."""
+    return F.coalesce(F.date_format(time, "yyyy-MM-dd"), F.lit(NO_DAY))
+
+
+class DayTable:
+    """Rows of ``schema`` below ``path``, kept by the day of ``time_column``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType,
+                 time_column: str = "timestamp_utc"):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.time_column = time_column
+
+    def committed(self, commit: int) -> bool:
+        """True when ``commit`` is complete."""
+        return tables.batch_done(self.spark, f"{self.path}/commits", self._batch(commit))
+
+    def read(self, upto: int | None = None, days: list[str] | None = None) -> DataFrame:
+        """The rows after commit ``upto`` (default: the last), of ``days`` or of all days."""
+        log = tables.read_log(self.spark, f"{self.path}/commits", COMMITS)
+        if upto is not None:
+            log = log.filter(F.col("commit") <= upto)
+        if days is not None:
+            log = log.filter(F.col("day").isin(days))
+        latest = (log.groupBy("day").agg(F.max(F.struct("commit", "folder", "has_rows")).alias("c"))
+                  .filter("c.has_rows").select("day", "c.folder").collect())
+        if not latest:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(
+            *[f"{self.path}/data/{r['folder']}/day={r['day']}" for r in latest])
+
+    def commit(self, rows: DataFrame | None, commit: int, days: list[str] | None = None) -> None:
+        """Make ``rows`` the content of ``days`` (default: of the days they lie in).
+
+        A named day without rows becomes empty.  No rows and no days change nothing.
+        """
+        folder, written = f"{commit:012d}-{uuid.uuid4().hex[:8]}", set()
+        if rows is not None:
+            # Rebalancing gives few files per day and splits a day that is too large for one.
+            (rows.withColumn("day", day_of(self.time_column)).hint("rebalance", "day")
+             .write.mode("errorifexists").partitionBy("day").parquet(f"{self.path}/data/{folder}"))
+            names = list_dir(self.spark, f"{self.path}/data/{folder}")
+            written = {n.removeprefix("day=") for n in names if n.startswith("day=")}
+        entries = [(d, commit, folder, d in written) for d in sorted(written | set(days or ()))]
+        tables.append_batch(self.spark, self.spark.createDataFrame(entries, COMMITS).coalesce(1),
+                            f"{self.path}/commits", self._batch(commit))
+
+    @staticmethod
+    def _batch(commit: int) -> str:
+        return tables.batch_id(f"{commit:012d}")

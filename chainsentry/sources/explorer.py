@@ -58,7 +58,8 @@ def page_outcomes(pages: DataFrame, watchlist: DataFrame) -> DataFrame:
     once; the chosen page travels as VARIANT values, never as text again.
     """
     wallets = watched_wallets(watchlist).select("wallet")
-    req = (pages.filter(F.col("attempt") <= MAX_ATTEMPTS).withColumn("wallet", F.trim("wallet")).join(wallets, "wallet", "left_semi")
+    req = (pages.filter(F.col("attempt") <= MAX_ATTEMPTS)
+           .withColumn("wallet", F.trim("wallet")).join(wallets, "wallet", "left_semi")
            .withColumn("_v", F.try_parse_json("body")))
     ok = ((F.col("http_status") == 200) & F.col("_v").isNotNull()
           & F.ltrim("body").startswith("{"))
@@ -77,18 +78,27 @@ def page_outcomes(pages: DataFrame, watchlist: DataFrame) -> DataFrame:
                     "attempts"))
 
 
-def first_page_elements(pages: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """:func:`fetch_first_page` plus ``elem``, each element as a VARIANT value.
+def first_pages(pages: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The answered first pages: the rows of :func:`page_outcomes` with a successful attempt."""
+    return page_outcomes(pages, watchlist).filter((F.col("page_start") == 0) & F.col("ok"))
 
-    Downstream parsing reads ``elem`` directly instead of re-parsing ``raw``.
-    """
-    first = page_outcomes(pages, watchlist).filter((F.col("page_start") == 0) & F.col("ok"))
+
+def page_elements(first: DataFrame) -> DataFrame:
+    """The elements of answered first pages, each as JSON text and as a VARIANT value."""
     return (first.select("cycle_at", F.col("wallet").alias("observed_wallet"), "fetched_at",
                          F.posexplode("elems").alias("pos", "elem"))
             .select("cycle_at", "observed_wallet", "fetched_at", F.col("pos").cast("int").alias("pos"),
                     F.to_json("elem").alias("raw"), "elem"))
 
 
+def first_page_elements(pages: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """:func:`fetch_first_page` plus ``elem``, each element as a VARIANT value.
+
+    Downstream parsing reads ``elem`` directly instead of re-parsing ``raw``.
+    """
+    return page_elements(first_pages(pages, watchlist))
+
+
 def fetch_first_page(pages: DataFrame, watchlist: DataFrame) -> DataFrame:
     """One row per transaction object on the first page of each cycle and wallet.
 
