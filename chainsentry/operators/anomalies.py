@@ -48,7 +48,7 @@ def wallet_amount_stats(tx: DataFrame, as_of, days: float = LOOKBACK_DAYS) -> Da
     window_rows = trailing_window(tx, as_of, days)
     amount = F.col("amount").cast("double")
     medians = exact_medians(window_rows, "observed_wallet", "amount",
-                            extra_aggs={"std_amount": F.stddev_samp(amount)})
+                            extra_aggs={"std_amount": F.stddev_samp(amount)}, spread="timestamp_utc")
     return (medians
             .select("observed_wallet", F.col("n").alias("n_amounts"),
                     F.col("median").alias("median_amount"), "std_amount",
@@ -181,33 +181,35 @@ def detect_anomalies(tx: DataFrame, as_of, days: float = LOOKBACK_DAYS) -> DataF
 
 
 def counterparty_state(tx: DataFrame, start, end) -> DataFrame:
-    """Seen-pair state: first row of each pair among rows with start <= ts < end."""
+    """Pairs seen among rows with start <= ts < end, each with the last time it was seen."""
     rows = tx.filter((F.col("timestamp_utc") >= ts_lit(start)) & (F.col("timestamp_utc") < ts_lit(end)))
-    return _pair_firsts(rows)
+    return rows.groupBy("observed_wallet", "to_address").agg(F.max("timestamp_utc").alias("last_seen"))
 
 
-def incremental_new_counterparty(new_rows: DataFrame, state: DataFrame):
+def incremental_new_counterparty(new_rows: DataFrame, state: DataFrame, start, end):
     """New-counterparty flags among ``new_rows`` given the pairs already seen.
 
-    ``state`` holds the first row of every pair seen so far (as produced by
-    :func:`counterparty_state`); every row of ``new_rows`` is later than all of
-    them.  A new pair is flagged unless it is the first pair of a wallet with
-    no state.  Returns ``(flags, updated_state)``; only the new rows and the
-    state are read, never the whole window.
+    ``state`` holds the pairs seen before ``new_rows``, as produced by
+    :func:`counterparty_state` or by an earlier run.  A pair last seen before
+    ``start``, the begin of the look-back, has left the window and counts as new
+    again.  A new pair is flagged unless it is the first pair of a wallet without
+    live pairs.  Returns ``(flags, updated_state)``.  The state then covers the
+    rows before ``end``; the next run's new rows begin there.  Only the new rows
+    and the state are read, never the whole window.
     """
-    new_firsts = _pair_firsts(new_rows)
-    unseen = new_firsts.join(state.select("observed_wallet", "to_address"),
-                             (new_firsts["observed_wallet"] == state["observed_wallet"])
-                             & new_firsts["to_address"].eqNullSafe(state["to_address"]),
-                             "left_anti")
-    known_wallets = state.select("observed_wallet").distinct()
+    live = state.filter(F.col("last_seen") >= ts_lit(start))
+    seen = live.select(F.col("observed_wallet").alias("_wallet"), F.col("to_address").alias("_to"))
+    unseen = _pair_firsts(new_rows).join(
+        seen, (F.col("observed_wallet") == F.col("_wallet")) & F.col("to_address").eqNullSafe(F.col("_to")),
+        "left_anti")
     fresh_wallet_firsts = _wallet_firsts(
-        unseen.join(known_wallets, "observed_wallet", "left_anti"))
+        unseen.join(live.select("observed_wallet").distinct(), "observed_wallet", "left_anti"))
     flagged = (unseen.join(fresh_wallet_firsts.withColumn("_fresh", F.lit(True)),
                            "observed_wallet", "left")
                .filter(F.col("_fresh").isNull()
                        | ~F.col("to_address").eqNullSafe(F.col("first_to"))))
-    updated = state.unionByName(unseen.select(*state.columns))
+    updated = (live.unionByName(counterparty_state(new_rows, start, end))
+               .groupBy("observed_wallet", "to_address").agg(F.max("last_seen").alias("last_seen")))
     return _counterparty_rows(flagged), updated
 
 

@@ -209,6 +209,13 @@ def normalize_transactions(polls: DataFrame) -> DataFrame:
         "token", "amount", "raw")
 
 
+def valid_records(derived: DataFrame) -> DataFrame:
+    """The valid rows of an already derived frame, as :func:`normalize_transactions` gives them."""
+    return _where(_normalized(derived), F.col("reject_reason").isNull()).select(
+        *_key(derived), "fetched_at", "transaction_id", "timestamp", "from_address", "to_address",
+        "token", "amount", "raw")
+
+
 def rejected_records(polls: DataFrame) -> DataFrame:
     """Quarantine rows: rejected elements with their reason and raw object."""
     return rejected_from(derive(polls), [n for n in polls.columns if n != "elem"])

@@ -9,6 +9,7 @@ from chainsentry import schemas
 from chainsentry.operators import anomalies, merge, metrics, normalize, reports, rules, runlog
 from chainsentry.plans import alerting
 from chainsentry.sources import archive, exports, explorer, tables
+from chainsentry.sources.daytable import DayTable
 
 
 def cycle_batch(pages: DataFrame, watchlist: DataFrame, cycle_at) -> tuple[DataFrame, bool]:
@@ -34,32 +35,44 @@ def cycle_batch(pages: DataFrame, watchlist: DataFrame, cycle_at) -> tuple[DataF
                        "observed_wallet", "left_semi"), False)
 
 
+def merge_facts(spark: SparkSession, path: str, facts: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge load-projection rows into the fact table at ``path`` and return it.
+
+    The first merge creates the table from ``facts``; later ones take the stored
+    table and rewrite only the days that the batch touches.  One writer at a time.
+    """
+    table = DayTable(spark, path, schemas.TRANSACTIONS)
+    last = table.last_commit()
+    if last is None:
+        table.commit(merge.upsert_transactions(facts, batch), 0)
+    else:
+        batch = batch.persist()
+        table.merge(batch, merge.KEY, merge.upsert_transactions, last + 1)
+        batch.unpersist()
+    return table.read()
+
+
 def etl_cycle(spark: SparkSession, pages: DataFrame, watchlist: DataFrame, facts: DataFrame,
               alert_log: DataFrame, cycle_at, as_of, workspace: str) -> DataFrame:
     """One polling cycle end to end; returns the fact table after the cycle.
 
     Steps: fetch first pages (stopping at an exhausted wallet), archive the
     raw polls, parse and validate, archive valid records, quarantine rejects,
-    merge into the fact table (a new version), and, unless the cycle stopped
-    early, rewrite the lifetime metrics and write the anomaly and last-hour
-    alert exports.
+    merge into the workspace's fact table (see :func:`merge_facts`), and, unless
+    the cycle stopped early, rewrite the lifetime metrics and write the anomaly
+    and last-hour alert exports.  Elements are parsed once for all steps.
     """
     polls, complete = cycle_batch(pages, watchlist, cycle_at)
     polls = polls.persist()
+    derived = normalize.derive(polls).persist()
     archive.raw_snapshot_write(polls.select("observed_wallet", "fetched_at", "pos", "raw"),
                                f"{workspace}/raw_archive")
-    derived_polls = polls.select("cycle_at", "observed_wallet", "fetched_at", "pos", "raw", "elem")
-    valid = normalize.load_projection(derived_polls)
-    normalized = normalize.normalize_transactions(derived_polls)
-    archive.structured_snapshot_write(
-        normalized.join(valid.select(*normalize.KEY), normalize.KEY, "left_semi"),
-        f"{workspace}/structured_archive")
-    normalize.rejected_records(derived_polls).write.mode("append").parquet(
-        f"{workspace}/quarantine")
-    merged_path = f"{workspace}/transactions"
-    tables.write_version(merge.upsert_transactions(facts, valid), merged_path)
+    archive.structured_snapshot_write(normalize.valid_records(derived), f"{workspace}/structured_archive")
+    normalize.rejected_from(derived, ["cycle_at", "observed_wallet", "fetched_at", "pos", "raw"]).write.mode(
+        "append").parquet(f"{workspace}/quarantine")
+    merged = merge_facts(spark, f"{workspace}/transactions", facts, normalize.projection_from(derived))
+    derived.unpersist()
     polls.unpersist()
-    merged = tables.read_current(spark, merged_path, schemas.TRANSACTIONS)
     if complete:
         tables.write_version(metrics.wallet_metrics(merged), f"{workspace}/wallet_metrics")
         exports.export(spark, lambda: anomalies.detect_anomalies(merged, as_of),

@@ -6,7 +6,8 @@ Each function takes a session and the folder that holds the tables as
 ``query_history``) and returns the job's result as a DataFrame.  Jobs that
 write (archives, logs, exports, rebuilt tables) write under a fresh folder of
 the shared work root (``spark.checkpoint.dir``) and return what they wrote,
-read back.  Evaluation times default to the period end the tables describe.
+read back.  Those that add to a table from run to run take a ``workspace``
+folder: runs that name the same one continue from what the last has stored.  Evaluation times default to the period end the tables describe.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsentry import schemas
-from chainsentry.functions.timeops import ts_lit
+from chainsentry.functions.timeops import cutoff, ts_lit
 from chainsentry.operators import (
     anomalies, merge, metrics, normalize, reports, rules, runlog, window,
 )
@@ -127,15 +128,15 @@ def run_latest_alerts(spark, folder, as_of=AS_OF):
     return rules.latest_alerts(_t(spark, folder, "alert_rules_log"), as_of)
 
 
-def _seeded_log(spark, folder, job):
-    work = new_run_dir(spark, job)
+def _seeded_log(spark, folder, job, workspace):
+    work = workspace or new_run_dir(spark, job)
     log_path = f"{work}/alert_rules_log"
     alerting.seed_log(spark, _t(spark, folder, "alert_rules_log"), log_path)
     return work, log_path
 
 
-def run_alert_log_append(spark, folder, as_of=AS_OF):
-    _, log_path = _seeded_log(spark, folder, "alert_log_append")
+def run_alert_log_append(spark, folder, as_of=AS_OF, workspace=None):
+    _, log_path = _seeded_log(spark, folder, "alert_log_append", workspace)
     return alerting.append_rule_alerts(spark, _t(spark, folder, "transactions"),
                                        _t(spark, folder, "alert_thresholds"), log_path, as_of)
 
@@ -147,8 +148,8 @@ def run_alerts_json_export(spark, folder, as_of=AS_OF):
                           f"{work}/exports", "alerts", as_of, schemas.ALERT_EXPORT)
 
 
-def run_rule_alert_cycle(spark, folder, as_of=AS_OF):
-    work, log_path = _seeded_log(spark, folder, "rule_alert_cycle")
+def run_rule_alert_cycle(spark, folder, as_of=AS_OF, workspace=None):
+    work, log_path = _seeded_log(spark, folder, "rule_alert_cycle", workspace)
     return cycles.rule_alert_cycle(spark, _t(spark, folder, "transactions"),
                                    _t(spark, folder, "alert_thresholds"), log_path, as_of,
                                    f"{work}/exports")
@@ -206,24 +207,27 @@ def run_anomalies_json_export(spark, folder, as_of=AS_OF):
                           f"{work}/exports", "anomalies", as_of, schemas.ANOMALIES)
 
 
-def run_incremental_new_counterparty(spark, folder, as_of=AS_OF, split=INCREMENTAL_SPLIT):
-    """Seed the seen-pair state from the window before ``split``, then detect on later rows."""
-    from chainsentry.functions.timeops import cutoff
+def run_incremental_new_counterparty(spark, folder, as_of=AS_OF, split=INCREMENTAL_SPLIT, workspace=None):
+    """New counterparties among rows from ``split`` on, given the pairs seen before.
+
+    The pairs come from the last run in ``workspace``, whose ``as_of`` is this run's
+    ``split``; a first run gathers them from the rows of the look-back before ``split``.
+    """
     tx = _t(spark, folder, "transactions")
-    work = new_run_dir(spark, "incremental_new_counterparty")
+    start = cutoff(as_of, days=anomalies.LOOKBACK_DAYS)
+    work = workspace or new_run_dir(spark, "incremental_new_counterparty")
     state_path = f"{work}/counterparty_state"
-    tables.write_version(anomalies.counterparty_state(tx, cutoff(as_of, days=30), split),
-                         state_path)
+    if tables.current_version(spark, state_path) is None:
+        tables.write_version(anomalies.counterparty_state(tx, start, split), state_path)
     state = tables.read_current(spark, state_path, _STATE_SCHEMA)
     new_rows = tx.filter(F.col("timestamp_utc") >= ts_lit(split))
-    flags, updated = anomalies.incremental_new_counterparty(new_rows, state)
+    flags, updated = anomalies.incremental_new_counterparty(new_rows, state, start, as_of)
     flags_path = tables.write_version(flags, f"{work}/flags")
     tables.write_version(updated, state_path)
     return tables.read_table(spark, flags_path, schemas.ANOMALIES)
 
 
-_STATE_SCHEMA = ("observed_wallet string, to_address string, timestamp_utc timestamp, "
-                 "tx_id string, amount decimal(38,8)")
+_STATE_SCHEMA = "observed_wallet string, to_address string, last_seen timestamp"
 
 
 # ---- run history -----------------------------------------------------------------
@@ -240,8 +244,8 @@ def run_search_query_history(spark, folder, as_of=AS_OF, text=runlog.DEFAULT_TAS
     return runlog.search_query_history(_t(spark, folder, "query_history"), as_of, text)
 
 
-def run_failure_log_append(spark, folder, as_of=AS_OF):
-    work = new_run_dir(spark, "failure_log_append")
+def run_failure_log_append(spark, folder, as_of=AS_OF, workspace=None):
+    work = workspace or new_run_dir(spark, "failure_log_append")
     return alerting.append_failures(spark, _t(spark, folder, "run_history"),
                                     f"{work}/failure_log", as_of)
 
@@ -261,8 +265,8 @@ def run_wallet_metrics_refresh(spark, folder):
     return tables.read_current(spark, path, schemas.WALLET_METRICS)
 
 
-def run_metrics_history_append(spark, folder, as_of=AS_OF):
-    work = new_run_dir(spark, "metrics_history_append")
+def run_metrics_history_append(spark, folder, as_of=AS_OF, workspace=None):
+    work = workspace or new_run_dir(spark, "metrics_history_append")
     return alerting.append_metrics_snapshot(spark, _t(spark, folder, "transactions"),
                                             f"{work}/wallet_metrics_hist", as_of)
 
@@ -339,13 +343,10 @@ def run_reject_counts(spark, folder):
     return normalize.reject_counts(_polls(spark, folder))
 
 
-def run_upsert_transactions(spark, folder):
-    work = new_run_dir(spark, "upsert_transactions")
-    path = f"{work}/transactions"
-    merged = merge.upsert_transactions(_t(spark, folder, "transactions"),
-                                       normalize.load_projection(_polls(spark, folder)))
-    tables.write_version(merged, path)
-    return tables.read_current(spark, path, schemas.TRANSACTIONS)
+def run_upsert_transactions(spark, folder, workspace=None):
+    work = workspace or new_run_dir(spark, "upsert_transactions")
+    return cycles.merge_facts(spark, f"{work}/transactions", _t(spark, folder, "transactions"),
+                              normalize.load_projection(_polls(spark, folder)))
 
 
 def run_raw_snapshot_write(spark, folder):
@@ -366,9 +367,7 @@ def run_raw_snapshot_scan(spark, folder):
 
 def run_structured_snapshot_write(spark, folder):
     work = new_run_dir(spark, "structured_snapshot_write")
-    polls = _polls(spark, folder)
-    valid_keys = normalize.load_projection(polls).select(*normalize.KEY)
-    records = normalize.normalize_transactions(polls).join(valid_keys, normalize.KEY, "left_semi")
+    records = normalize.valid_records(normalize.derive(_polls(spark, folder)))
     archive.structured_snapshot_write(records, f"{work}/structured_archive")
     return archive.structured_snapshot_scan(spark, f"{work}/structured_archive")
 
@@ -384,14 +383,14 @@ def run_rebuild_from_archive(spark, folder):
     return tables.read_current(spark, path, schemas.TRANSACTIONS)
 
 
-def run_etl_cycle(spark, folder, cycle_at=None):
+def run_etl_cycle(spark, folder, cycle_at=None, workspace=None):
     """One polling cycle; by default the latest recorded cycle."""
     pages = _t(spark, folder, "explorer_pages")
     if cycle_at is None:
         cycle_at = pages.agg(F.max("cycle_at")).first()[0]
     as_of = (pages.filter(F.col("cycle_at") == ts_lit(cycle_at))
              .agg(F.max("requested_at")).first()[0])
-    work = new_run_dir(spark, "etl_cycle")
+    work = workspace or new_run_dir(spark, "etl_cycle")
     return cycles.etl_cycle(spark, pages, _t(spark, folder, "watchlist"),
                             _t(spark, folder, "transactions"), _t(spark, folder, "alert_rules_log"),
                             cycle_at, as_of, work)

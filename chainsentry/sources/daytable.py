@@ -9,6 +9,7 @@ and an attempt that died half-way is never seen.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +70,27 @@ class DayTable:
         tables.append_batch(self.spark, self.spark.createDataFrame(entries, COMMITS).coalesce(1),
                             f"{self.path}/commits", self._batch(commit))
 
+    def last_commit(self) -> int | None:
+        """The number of the last complete commit, if there is one."""
+        prefix = f"{tables.BATCH_COLUMN}={tables.batch_id('')}"
+        numbers = [int(n.removeprefix(prefix)) for n in list_dir(self.spark, f"{self.path}/commits")
+                   if n.startswith(prefix)]
+        return max(filter(self.committed, numbers), default=None)
+
+    def merge(self, batch: DataFrame, keys: list[str], combine: Callable[[DataFrame, DataFrame], DataFrame],
+              commit: int) -> None:
+        """Commit ``combine(stored rows, batch)``, rewriting only the days that ``batch`` touches.
+
+        These are the days of its own rows and of the stored rows with their ``keys``;
+        the latter are found by reading no more than the keys.  An empty batch rewrites
+        nothing.  ``batch`` is used several times, so callers persist it.
+        """
+        stored = self.read(upto=commit - 1).join(batch.select(*keys), keys, "left_semi")
+        days = [r[0] for r in stored.select(day_of(self.time_column))
+                .union(batch.select(day_of(self.time_column))).distinct().collect()]
+        merged = combine(self.read(upto=commit - 1, days=days), batch) if days else None
+        self.commit(merged, commit, days)
+
     @staticmethod
     def _batch(commit: int) -> str:
         return tables.batch_id(f"{commit:012d}")

@@ -133,23 +133,19 @@ def fetch_all_pages(pages: DataFrame, watchlist: DataFrame, max_pages: int = MAX
                    & (F.col("page_start") < max_pages * page_limit))
            .withColumn("j", (F.col("page_start") / page_limit).cast("int"))
            .withColumn("n", F.coalesce(F.array_size("elems"), F.lit(0))))
-    key = ["cycle_at", "wallet"]
-    by_page = Window.partitionBy(*key).orderBy("j")
-    marked = out.withColumn("rn", F.row_number().over(by_page) - 1)
-    ends = (marked.groupBy(*key).agg(
-        F.min(F.when(F.col("j") != F.col("rn"), F.col("rn"))).alias("first_gap"),
-        F.count(F.lit(1)).alias("n_pages"),
-        F.min(F.when(F.col("ok") & (F.col("n") == 0), F.col("j"))).alias("first_empty"),
-        F.min(F.when(~F.col("ok"), F.col("j"))).alias("first_fail"),
-        F.max(F.when(F.col("j") == 0, F.col("fetched_at"))).alias("poll_at"))
-        .withColumn("end", F.least(F.coalesce("first_gap", "n_pages"),
-                                   F.coalesce("first_empty", F.lit(max_pages)), F.lit(max_pages)))
-        .filter(F.col("first_fail").isNull() | (F.col("first_fail") >= F.col("end"))))
-    read = (out.join(ends.select(*key, "end", "poll_at"), key)
-            .filter(F.col("j") < F.col("end")))
-    offsets = read.withColumn(
-        "offset", F.coalesce(F.sum("n").over(by_page.rowsBetween(Window.unboundedPreceding, -1)),
-                             F.lit(0)))
+    whole = Window.partitionBy("cycle_at", "wallet")
+    by_page = whole.orderBy("j")
+    before = by_page.rowsBetween(Window.unboundedPreceding, -1)
+    marked = (out.withColumn("rn", F.row_number().over(by_page) - 1)
+              .withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
+              .withColumn("poll_at", F.max(F.when(F.col("j") == 0, F.col("fetched_at"))).over(whole))
+              .withColumn("first_fail", F.min(F.when(~F.col("ok"), F.col("j"))).over(whole))
+              # Reading ends at a gap, at an empty page, or after the last page.
+              .withColumn("end", F.coalesce(
+                  F.min(F.when((F.col("j") != F.col("rn")) | (F.col("ok") & (F.col("n") == 0)), F.col("rn")))
+                  .over(whole), F.lit(max_pages))))
+    offsets = marked.filter((F.col("rn") < F.col("end"))
+                            & (F.col("first_fail").isNull() | (F.col("first_fail") >= F.col("end"))))
     return (offsets.select("cycle_at", F.col("wallet").alias("observed_wallet"),
                            F.col("poll_at").alias("fetched_at"), "page_start", "offset",
                            F.posexplode("elems").alias("i", "elem"))

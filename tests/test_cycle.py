@@ -72,3 +72,21 @@ def test_complete_cycle_writes_every_artifact(spark, sf001):
     exported = os.listdir(os.path.join(work, "exports"))
     assert any(n.startswith("anomalies_") for n in exported)
     assert any(n.startswith("alerts_") for n in exported)
+
+
+def test_standing_fact_table_rewrites_only_touched_days(spark):
+    from chainsentry.operators import merge
+    path = tempfile.mkdtemp(prefix="facts-") + "/transactions"
+    day = dt.timedelta(days=1)
+    facts = spark.createDataFrame([(h, T0 - i * day, "S", "R", "trx", None, "W1", None)
+                                   for i, h in enumerate("abc")], schemas.TRANSACTIONS)
+    batch = spark.createDataFrame([("b", T0, "S", "Q", "trx", None, "W1", None, T0, 0)],
+                                  schemas.TRANSACTIONS.simpleString()[7:-1] + ",fetched_at:timestamp,pos:int")
+    before = cycles.merge_facts(spark, path, facts, batch.limit(0))
+    files = set(before.inputFiles())
+    assert set(cycles.merge_facts(spark, path, facts, batch.limit(0)).inputFiles()) == files
+    after = cycles.merge_facts(spark, path, facts, batch)
+    want = merge.upsert_transactions(facts, batch)
+    assert sorted(map(str, after.collect())) == sorted(map(str, want.collect()))
+    assert len(files & set(after.inputFiles())) == 1
+    assert sorted(map(str, cycles.merge_facts(spark, path, facts, batch).collect())) == sorted(map(str, want.collect()))

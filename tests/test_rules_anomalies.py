@@ -141,10 +141,30 @@ def test_incremental_counterparty_equals_full_run(spark):
     tx = _tx(spark, rows)
     state = anomalies.counterparty_state(tx, AS_OF - dt.timedelta(days=30), split)
     flags, updated = anomalies.incremental_new_counterparty(
-        tx.filter(tx.timestamp_utc >= split), state)
+        tx.filter(tx.timestamp_utc >= split), state, AS_OF - dt.timedelta(days=30), AS_OF)
     full = anomalies.new_counterparty(tx, AS_OF)
     want = sorted(r["transaction_id"] for r in full.join(
         tx.filter(tx.timestamp_utc >= split).selectExpr("tx_id as transaction_id"),
         "transaction_id", "left_semi").collect())
     assert sorted(r["transaction_id"] for r in flags.collect()) == want == ["n2", "t3", "t4", "t6"]
     assert updated.count() == 7
+
+
+def test_counterparty_state_serves_successive_runs(spark):
+    # Over 40 days, pairs leave the 30-day look-back and come back, at least one in each run.
+    days = {"A": [0, 12, 39], "B": [1, 31, 38], "C": [2, 35], "D": [20, 34, 41], "E": [8, 38], None: [3, 36]}
+    first = AS_OF - dt.timedelta(days=40)
+    rows = [{"tx_id": f"{to}{d}", "ts": first + dt.timedelta(days=d), "to": to, "wallet": "W"}
+            for to, seen in days.items() for d in seen]
+    rows.append({"tx_id": "late", "ts": first + dt.timedelta(days=37), "to": "A", "wallet": "V"})
+    tx = _tx(spark, rows).persist()
+    split = first + dt.timedelta(days=30)
+    state = anomalies.counterparty_state(tx, first, split)
+    for end in (first + dt.timedelta(days=d) for d in (33, 37, 40)):
+        new = tx.filter(tx.timestamp_utc >= split)
+        flags, state = anomalies.incremental_new_counterparty(new, state, end - dt.timedelta(days=30), end)
+        full = anomalies.new_counterparty(tx, end).join(
+            new.selectExpr("tx_id as transaction_id"), "transaction_id", "left_semi")
+        got = sorted(r["transaction_id"] for r in flags.collect())
+        assert got and got == sorted(r["transaction_id"] for r in full.collect())
+        split = end
