@@ -91,17 +91,17 @@ class ItemFinder:
     def _verify(text: str, item: str, edits: int, hits: list[tuple[int, int]]) -> int | None:
         if not edits:
             return 0
-        best, done = None, -1
-        for (at, piece), (near, other) in zip(hits, hits[1:]):
-            if near - at > 2 * edits or near == at and piece == other or at <= done:
+        best, first = None, 0
+        for last in range(len(hits)):
+            if last + 1 < len(hits) and hits[last + 1][0] - hits[last][0] <= 2 * edits:
                 continue
-            # Any copy through these pieces starts within the budget of either line.
-            start, end = max(0, at - edits), near + len(item) + 2 * edits
-            distance = edit_distance_within(item, text[start:end])
-            if distance <= edits and (best is None or distance < best):
-                best = distance
-                if not best:
-                    break
+            if last > first:
+                # Any copy through these pieces starts within the budget of one of their lines.
+                start, end = max(0, hits[first][0] - edits), hits[last][0] + len(item) + 2 * edits
+                distance = edit_distance_within(item, text[start:end])
+                if distance <= edits and (best is None or distance < best):
+                    best = distance
+            first = last + 1
         return best
 
 

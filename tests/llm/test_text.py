@@ -98,6 +98,14 @@ def test_leaks_with_edits_are_found(spark):
     assert find_leaks(docs, table.limit(0)).count() == 0 and drop_leaks(docs, table.limit(0)).count() == docs.count()
 
 
+def test_leaks_cut_off_at_the_start_of_a_document_are_found(spark):
+    item = prose(1, 30)
+    docs = [(cut, item[cut:]) for cut in (1, 4, len(item) // 10)] + [(100, item[len(item) // 5:])]
+    docs += [(200 + cut, f"{item[cut:]} {prose(7, 40)}") for cut in (2, 9)]
+    found = find_leaks(documents(spark, docs), spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.edits) for r in found} == {(1, 1), (4, 4), (len(item) // 10,) * 2, (202, 2), (209, 9)}
+
+
 def test_secrets_match_the_patterns(spark):
     hexes = [sha(str(i))[:40] for i in range(60)]  # made-up credentials
     rows = [(i, f'é {prose(i, 20)} token = "{h}" {prose(i, 5)} AKIA{h[:18].upper()} abcdefabcdef{h[:12]}')
