@@ -60,9 +60,9 @@ def run_find_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_encode_documents(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Token ids of all documents; the model is found in TOKENIZER_DIR unless a path is given."""
+    """Token ids of all documents with their places in the text; the model is found in TOKENIZER_DIR unless a path is given."""
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    return encode_documents(_table(spark, folder, "documents"), model_path)
+    return encode_documents(_table(spark, folder, "documents"), model_path, pieces=True)
 
 
 def run_quality_sample(spark: SparkSession, folder: str) -> DataFrame:

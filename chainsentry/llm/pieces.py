@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -67,9 +68,9 @@ class CharacterMap:
 
 
 class Word(NamedTuple):
-    """An encoded word: number of ids, their decimal text, and the text they decode to."""
+    """An encoded word: its ids as 32-bit integers, their decimal text, and the text they decode to."""
 
-    size: int
+    packed: bytes
     ids: str
     decoded: str
 
@@ -85,6 +86,9 @@ class PieceEncoder:
         self.pieces = [p.piece for p in spec.pieces]
         self.bytes = {i: int(p.piece[3:5], 16) for i, p in enumerate(spec.pieces)
                       if p.type == model_format.ModelProto.SentencePiece.BYTE}
+        #: Bytes of text that each piece stands for where every character stands for itself.
+        self.sizes = np.array([1 if i in self.bytes else len(p.replace(SPACE, " ").encode())
+                               for i, p in enumerate(self.pieces)], dtype=np.int64)
         bare = model_format.ModelProto.FromString(model)
         bare.normalizer_spec.Clear()
         bare.normalizer_spec.name = "identity"
@@ -132,14 +136,14 @@ class PieceEncoder:
             self.words.clear()
         fresh = [word for word in set().union(*split) if word not in self.words]
         ids = self.plain.encode(fresh, out_type=int, num_threads=1)
-        self.words.update((word, Word(len(i), ",".join(map(str, i)), decoded))
+        self.words.update((word, Word(array("i", i).tobytes(), ",".join(map(str, i)), decoded))
                           for word, i, decoded in zip(fresh, ids, self.plain.decode(ids, num_threads=1) if ids else ()))
         return [[self.words[w] for w in words] for words in split]
 
-    def _ends(self, word: str) -> list[tuple[int, int, int]]:
-        """(id, whole characters, bytes) of a word up to the end of each piece."""
+    def _ends(self, word: str, ids: list[int]) -> list[tuple[int, int, int]]:
+        """(id, whole characters, bytes) of a word up to the end of each of its pieces."""
         out, done, data = [], 0, word.encode()
-        for i in self.plain.encode(word, out_type=int):
+        for i in ids:
             done += 1 if i in self.bytes else len(self.pieces[i].encode())
             out.append((i, len(data[:done].decode(errors="ignore")), done))
         return out
@@ -158,9 +162,9 @@ class PieceEncoder:
                      for i, c in enumerate(normal)]
             starts = np.cumsum([0, *sizes])
         out, first = [], 0
-        for found in _WORD.findall(normal):
+        for found, word in zip(_WORD.findall(normal), self.encode([text])[0]):
             before = int(starts[first])
-            for i, chars, done in self._ends(found):
+            for i, chars, done in self._ends(found, array("i", word.packed).tolist()):
                 end = int(starts[first + chars])
                 if i in self.bytes and found[:chars].encode() != found.encode()[:done]:
                     end = min(end + done - len(found[:chars].encode()), int(starts[first + chars + 1]))
@@ -169,6 +173,14 @@ class PieceEncoder:
             first += len(found)
         return out
 
+    def locate(self, text: str, words: list[Word]) -> np.ndarray:
+        """What :meth:`spans` finds, as rows of an array; ``words`` are those of ``text``."""
+        if self.map.units or self.rules.remove_extra_whitespaces or SPACE in text:
+            return np.array(self.spans(text), dtype=np.int64).reshape(-1, 3)
+        ids = np.frombuffer(b"".join([w.packed for w in words]), dtype=np.int32)
+        ends = np.cumsum(self.sizes[ids]) - bool(self.rules.add_dummy_prefix)
+        return np.stack([ids, np.append(0, ends)[:len(ids)], ends], axis=1)
+
     def decode(self, words: list[Word]) -> str:
         """The text that the ids of ``words`` decode to."""
         text = "".join(w.decoded for w in words)
@@ -202,15 +214,20 @@ def encode_documents(docs: DataFrame, model_path: str, pieces: bool = False) ->
         encoder = _encoder(name)
         digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for batch in batches:
-            columns: list[list] = [[] for _ in fields[1:]]
             for start in range(0, len(batch), TEXTS_AT_ONCE):
-                texts = [t or "" for t in batch.column(1)[start:start + TEXTS_AT_ONCE].to_pylist()]
-                for text, words in zip(texts, encoder.encode(texts)):
-                    columns[0].append(sum([w.size for w in words]))
-                    columns[1].append(digest(",".join([w.ids for w in words])))
-                    columns[2].append(digest(encoder.decode(words)))
-                    if pieces:
-                        columns[3].append([dict(zip(("id", "start", "end"), p)) for p in encoder.spans(text)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, t) for c, (_, t) in zip(columns, fields[1:]))], schema=pa.schema(fields))
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                texts = [t or "" for t in part.column(1).to_pylist()]
+                encoded = encoder.encode(texts)
+                columns = [[sum([len(w.packed) for w in words]) // 4 for words in encoded],
+                           [digest(",".join([w.ids for w in words])) for words in encoded],
+                           [digest(encoder.decode(words)) for words in encoded]]
+                arrays = [part.column(0), *(pa.array(c, t) for c, (_, t) in zip(columns, fields[1:]))]
+                if pieces:
+                    found = np.concatenate([encoder.locate(t, words) for t, words in zip(texts, encoded)])
+                    spans = pa.StructArray.from_arrays(
+                        [pa.array(found[:, i].astype(f.type.to_pandas_dtype())) for i, f in enumerate(kind.value_type)],
+                        fields=list(kind.value_type))
+                    edges = pa.array(np.cumsum([0, *columns[0]]), pa.int32())
+                    arrays.append(pa.ListArray.from_arrays(edges, spans, type=kind))
+                yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chainsentry.llm.chat import conversation_digests, format_conversations, read_turns
 from chainsentry.llm.decontaminate import drop_leaks, edit_distance_within, find_leaks
+from chainsentry.llm.jobs import run_encode_documents
 from chainsentry.llm.kd_shards import kd_shards
 from chainsentry.llm.pieces import PieceEncoder, encode_documents
 from chainsentry.llm.pitman_yor import score_documents
@@ -50,6 +51,7 @@ def test_encoder_equals_the_library(rules):
         spans, data = ours.spans(text), text.encode()
         assert [s[0] for s in spans] == ids
         assert all(a[2] == b[1] for a, b in zip(spans, spans[1:]))
+        assert list(map(tuple, ours.locate(text, words).tolist())) == spans
         if rules == "none":
             assert b"".join(data[a:b] for _, a, b in spans) == data
 
@@ -63,6 +65,23 @@ def test_encoded_documents(spark):
     assert Counter(map(tuple, encode_documents(documents(spark), MODEL).collect())) == want
 
 
+def _check_pieces(rows, docs):
+    """The rows hold the library's ids, and their spans make up the texts."""
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    texts = dict(docs)
+    assert Counter(r.doc_id for r in rows) == Counter(doc for doc, _ in docs)
+    for row in rows:
+        data = (texts[row.doc_id] or "").encode()
+        assert [p.id for p in row.pieces] == library.encode(data.decode())
+        assert b"".join(data[p.start:p.end] for p in row.pieces) == data
+        assert (row.n_tokens, row.ids_sha256) == (len(row.pieces), sha(",".join(str(p.id) for p in row.pieces)))
+
+
+def test_encoding_job_returns_ids_and_spans(spark, tmp_path):
+    documents(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    _check_pieces(run_encode_documents(spark, str(tmp_path), MODEL).collect(), ODD)
+
+
 def _distance(pattern, text):
     row = [0] * (len(text) + 1)
     for i, c in enumerate(pattern, 1):
