@@ -42,8 +42,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of the remaining texts."""
-    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    """Token ids of the remaining texts, each with the bytes it stands for."""
+    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL), pieces=True)
 
 
 STAGES = [("quality", quality), ("exact_dedup", exact_dedup), ("near_dedup", near_dedup),

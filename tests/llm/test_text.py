@@ -13,6 +13,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from chainsentry.llm.chat import conversation_digests, format_conversations, read_turns
 from chainsentry.llm.decontaminate import drop_leaks, edit_distance_within, find_leaks
 from chainsentry.llm.jobs import run_encode_documents
@@ -82,6 +83,10 @@ def test_encoding_job_returns_ids_and_spans(spark, tmp_path):
     _check_pieces(run_encode_documents(spark, str(tmp_path), MODEL).collect(), ODD)
 
 
+def test_corpus_ends_in_ids_and_spans(spark):
+    _check_pieces(corpus_pipeline.encode(spark, documents(spark), "").collect(), ODD)
+
+
 def _distance(pattern, text):
     row = [0] * (len(text) + 1)
     for i, c in enumerate(pattern, 1):
