@@ -38,7 +38,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def run_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents that share nine tenths of their three-word shingles."""
+    """Links and groups of documents that share nine tenths of their three-word shingles."""
     return similar_documents(spark, _table(spark, folder, "documents"), width=3, threshold="0.9")
 
 

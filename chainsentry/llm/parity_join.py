@@ -42,6 +42,8 @@ FILTER_BITS = 1 << 23
 #: BUCKET_ROWS keys at a time.
 BLOCK_ROWS = 2000
 BUCKET_ROWS = 2000
+#: The same for the sets of a component, whose links are counted.
+LINK_ROWS = 500
 
 #: Documents per task that looks for shared keys.
 DOCS_PER_OWNER = 4_000
@@ -227,6 +229,7 @@ class _Links:
 
     def __init__(self, docs: DataFrame, nodes: DataFrame, width: int, threshold: Fraction, work: Workspace):
         self.docs, self.nodes, self.width, self.threshold, self.work = docs, nodes, width, threshold, work
+        self.sets: DataFrame | None = None
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose sets are similar enough."""
@@ -236,6 +239,7 @@ class _Links:
         sets = (self.docs.select("text", place)
                 .mapInArrow(_chosen_sets(self.width, _bitmap(chosen.select(place))), SET_SCHEMA))
         sets = self.work.save(sets.join(needed, "sig", "left_semi").dropDuplicates(["sig"]), "sets")
+        self.sets = sets if self.sets is None else self.sets.union(sets.join(self.sets.select("sig"), "sig", "left_anti"))
         left = sets.select(F.col("sig").alias("a"), F.col("members").alias("left"))
         right = sets.select(F.col("sig").alias("b"), F.col("members").alias("right"))
         return self.work.save(
@@ -298,18 +302,18 @@ def _unsettled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return named.join(mixed.select("key", "size"), "key")
 
 
-def _blocks(rows: DataFrame, sketches: DataFrame) -> DataFrame:
+def _blocks(rows: DataFrame, sets: DataFrame, block_rows: int, bucket_rows: int) -> DataFrame:
     """Deal large keys out: each pair of a key's blocks becomes a group of its own."""
-    parts = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
+    parts = F.ceil(F.col("size") / block_rows).cast("int")
     own = F.pmod(F.xxhash64("sig"), parts.cast("long")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.struct(
         F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), own.alias("own")))
-    dealt = rows.join(sketches, "sig").select("sig", "component", "bits", "n_shingles", "key", F.explode(pairs).alias("at"))
-    tasks = max(1, int(rows.agg(F.sum(parts)).first()[0] or 0) // BUCKET_ROWS)
+    dealt = rows.join(sets, "sig").withColumn("at", F.explode(pairs))
+    tasks = max(1, int(rows.agg(F.sum(parts)).first()[0] or 0) // bucket_rows)
     return (dealt.withColumn("group", F.xxhash64("key", "at.low", "at.high"))
             .withColumn("side", (F.col("at.own") == F.col("at.low")).cast("int"))
             .withColumn("split", F.col("at.low") != F.col("at.high"))
-            .withColumn("bucket", F.pmod("group", F.lit(tasks))).drop("at", "key"))
+            .withColumn("bucket", F.pmod("group", F.lit(tasks))).drop("at", "key", "size"))
 
 
 def _fold(bits: np.ndarray, size: int) -> np.ndarray:
@@ -346,15 +350,52 @@ def _close_pairs(threshold: Fraction):
     return run
 
 
+def _linked_copies(threshold: Fraction):
+    """How many documents the other sets of its group link each set to."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by("group")
+        group, sig, copies, side, split = (table.column(c).to_numpy() for c in ("group", "sig", "copies", "side", "split"))
+        starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+        linked = np.zeros(len(group), dtype=np.int64)
+        for start, end in zip(starts, np.append(starts[1:], len(group))):
+            sets = [np.frombuffer(table.column("members")[int(i)].as_buffer(), dtype=np.uint64) for i in range(start, end)]
+            sizes = np.array([len(s) for s in sets])
+            edges = np.cumsum([0, *sizes])
+            distinct, number = np.unique(np.concatenate(sets), return_inverse=True)
+            held = np.zeros(len(distinct), dtype=np.int64)
+            for i in range(end - start):
+                mine = number[edges[i]:edges[i + 1]]
+                held[mine] = 1
+                common = np.add.reduceat(held[number], edges[:-1])
+                held[mine] = 0
+                near = common * threshold.denominator >= (sizes + sizes[i] - common) * threshold.numerator
+                near[i] = False
+                if split[start]:
+                    near &= side[start:end] != side[start + i]
+                linked[start + i] = copies[start:end][near].sum()
+        return pa.table({"sig": sig, "linked": linked})
+    return run
+
+
+def _count_links(labels: DataFrame, nodes: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """(sig, linked): documents with another set that is similar; all pairs of a component are compared."""
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    rows = labels.join(sizes, "component").select(F.col("node").alias("sig"), F.col("component").alias("key"), "size")
+    return (_blocks(rows, sets.join(nodes.select("sig", "copies"), "sig"), LINK_ROWS, LINK_ROWS).groupBy("bucket")
+            .applyInArrow(_linked_copies(threshold), "sig long, linked long")
+            .groupBy("sig").agg(F.sum("linked").alias("linked")))
+
+
 def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5,
-                      threshold: str = "0.8") -> DataFrame:
+                      threshold: str = "0.8", count_links: bool = True) -> DataFrame:
     """Every document with the component of near copies it belongs to.
 
     ``docs`` has ``doc_id`` and ``text``.  Two documents are linked when the
     Jaccard similarity of their sets of ``width``-word shingles is at least
     ``threshold`` (a decimal number as text, compared exactly).  Returns doc_id,
-    n_shingles (size of the set) and component_id, the smallest doc_id that
-    links lead to.  Texts that are null or hold no word have an empty set and
+    n_shingles (size of the set), component_id, the smallest doc_id that links
+    lead to, and with ``count_links`` n_links, the number of other rows that the
+    document is linked to, copies included.  Texts that are null or hold no word have an empty set and
     stay alone; rows with equal sets, repeated rows included, are one node of
     the graph, however many there are.  A null doc_id is never a component's
     name unless all of its documents have none.
@@ -362,7 +403,8 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5,
     Sets that share a segment are first compared with one hub among them rather
     than with each other.  Where that leaves several components, the sketches of
     sets from different ones are compared in blocks, and the near ones verified,
-    so no link between components is lost.
+    so no link between components is lost.  Links are counted by comparing all
+    sets of a component with each other.
     """
     limit, work = Fraction(threshold), Workspace(spark, "similar-documents")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -370,7 +412,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5,
     cut = work.save(docs.mapInArrow(_sketches(width, limit, owners), SKETCH_SCHEMA), "sketches")
     sketches = cut.filter("owner is null").select("doc_id", "n_shingles", "sig", "bits", "coarse", "needs")
     nodes = work.save(sketches.filter("sig is not null").groupBy("sig").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"),
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"),
         F.first("coarse").alias("coarse"), F.first("needs").alias("needs")), "nodes")
     shared = work.save(cut.filter("owner is not null").select("owner", "keys", "sets", "names").groupBy("owner")
                        .applyInArrow(_shared_keys, "key long, sig long"), "shared-segments")
@@ -381,7 +423,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5,
     links = verifier.verify(work.save(_near(_hubs(shared), nodes, limit), "hub-pairs"))
     labels = components(links, work)
     mixed = work.save(_unsettled(shared, labels), "mixed")
-    close = (_blocks(mixed, nodes.select("sig", "n_shingles", F.col("coarse").alias("bits"))).groupBy("bucket")
+    close = (_blocks(mixed, nodes.select("sig", "n_shingles", F.col("coarse").alias("bits")), BLOCK_ROWS, BUCKET_ROWS).groupBy("bucket")
              .applyInArrow(_close_pairs(limit), "a long, b long"))
     late = verifier.verify(work.save(_near(_ordered(close), nodes, limit), "late-pairs"))
     labels = components(links.union(late), work)
@@ -389,9 +431,13 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5,
     group = nodes.join(labels.withColumnRenamed("node", "sig"), "sig")
     smallest = group.groupBy("component").agg(F.min("first_id").alias("smallest"))
     named = (nodes.join(group.join(smallest, "component").select("sig", "smallest"), "sig", "left")
-             .select("sig", F.coalesce("smallest", "first_id").alias("component_id")))
-    return (sketches.select("doc_id", "n_shingles", "sig").join(named, "sig", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+             .select("sig", F.coalesce("smallest", "first_id").alias("component_id"), "copies"))
+    columns = ["doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")]
+    if count_links:
+        linked = work.save(_count_links(labels, nodes, verifier.sets, limit), "link-counts")
+        named = named.join(linked, "sig", "left").withColumn("n_links", F.col("copies") - 1 + F.coalesce("linked", F.lit(0)))
+        columns.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return sketches.select("doc_id", "n_shingles", "sig").join(named, "sig", "left").select(*columns)
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5,
@@ -401,6 +447,6 @@ def drop_similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5,
     The document with the smallest doc_id of a group stays, with all its rows
     if it is repeated.
     """
-    found = similar_documents(spark, docs, width, threshold)
+    found = similar_documents(spark, docs, width, threshold, count_links=False)
     dropped = found.filter("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(dropped, docs["doc_id"].cast("long") == dropped["doc_id"], "left_anti")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
+from chainsentry.llm import parity_join
 from chainsentry.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from chainsentry.llm.parity_join import drop_similar_documents, similar_documents
 from tests.llm.tables import ODD, documents, edited, prose
@@ -40,7 +41,7 @@ def _components(rows, width, percent):
     for doc, text in rows:
         words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
         sets.append((doc, {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()))
-    parent = list(range(len(sets)))
+    parent, links = list(range(len(sets))), [0] * len(sets)
 
     def root(i):
         while parent[i] != i:
@@ -51,10 +52,12 @@ def _components(rows, width, percent):
             b = sets[j][1]
             if a and b and 100 * len(a & b) >= percent * len(a | b):
                 parent[root(i)] = root(j)
+                links[i] += 1
+                links[j] += 1
     names = defaultdict(list)
     for i, (doc, _) in enumerate(sets):
         names[root(i)].append(doc)
-    return sorted((doc, len(s), min(names[root(i)])) for i, (doc, s) in enumerate(sets))
+    return sorted((doc, len(s), min(names[root(i)]), links[i]) for i, (doc, s) in enumerate(sets))
 
 
 def test_components_match_comparing_all_pairs(spark):
@@ -70,6 +73,14 @@ def test_components_match_comparing_all_pairs(spark):
         assert sorted(map(tuple, got)) == _components(rows, width, percent)
 
 
+def test_links_within_a_group_are_all_counted(spark, monkeypatch):
+    monkeypatch.setattr(parity_join, "LINK_ROWS", 4)  # so that the group is dealt out in blocks
+    text = prose(3, 200)
+    rows = [(i, edited(text, i, 1 + i % 4)) for i in range(14)] + [(20, text), (21, text), (22, prose(4, 200))]
+    got = similar_documents(spark, documents(spark, rows), 3, "0.9").collect()
+    assert sorted(map(tuple, got)) == _components(rows, 3, 90)
+
+
 def test_copies_around_one_passage_stay_apart(spark):
     passage = prose(1, 60)
     rows = [(i, f"{prose(i + 10, 40)} {passage}") for i in range(150)]
