@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainsentry.llm.items import item_blocks
+
 #: Characters of test items that one automaton holds; more items take more passes.
 BLOCK_CHARS = 5_000_000
 
@@ -105,15 +107,6 @@ class ItemFinder:
         return best
 
 
-def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The test items in blocks of a bounded number of characters."""
-    items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("length(text) > 0").distinct()
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    count = -(-total // BLOCK_CHARS)
-    for block in range(count):
-        yield [tuple(r) for r in items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).collect()]
-
-
 def find_leaks(docs: DataFrame, items: DataFrame, max_edit_share: float = 0.1) -> DataFrame:
     """Every test item that occurs in a document: doc_id, item_id and edits.
 
@@ -126,7 +119,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_edit_share: float = 0.1) -
     """
     schema = "doc_id long, item_id long, edits long"
     out = None
-    for block in _blocks(items):
+    for block in item_blocks(items, BLOCK_CHARS):
         def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             finder = ItemFinder(block, max_edit_share)
             for batch in batches:
@@ -142,7 +135,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_edit_share: float = 0.1) -
 
 def drop_leaks(docs: DataFrame, items: DataFrame, max_edit_share: float = 0.1) -> DataFrame:
     """``docs`` without the rows in which :func:`find_leaks` would find an item."""
-    for block in _blocks(items):
+    for block in item_blocks(items, BLOCK_CHARS):
         def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             finder = ItemFinder(block, max_edit_share)
             for batch in batches:

@@ -19,6 +19,7 @@ from chainsentry.llm.kd_shards import kd_shards
 from chainsentry.llm.parity_join import similar_documents
 from chainsentry.llm.pieces import encode_documents
 from chainsentry.llm.pitman_yor import score_documents
+from chainsentry.llm.ranked_search import ranked_documents
 from chainsentry.llm.resample import quality_sample
 from chainsentry.llm.secrets import find_secrets
 from chainsentry.llm.url_filter import Rule, url_verdicts
@@ -83,3 +84,8 @@ def run_find_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def run_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Copies among all documents, and which of them stays."""
     return exact_duplicates(spark, _table(spark, folder, "documents"))
+
+
+def run_ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_documents(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

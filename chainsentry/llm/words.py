@@ -1,7 +1,8 @@
 """Words of whole texts as 64-bit hashes, computed on Arrow buffers with numpy.
 
-A word is a run of bytes other than space and the control characters tab to
-carriage return; the letters A to Z are lower-cased first.  Texts are read
+An alphabet says which bytes end a word.  In the usual one these are the space and
+the control characters tab to carriage return, and the letters A to Z are
+lower-cased first.  Texts are read
 straight from the UTF-8 buffers of an Arrow column, so no Python string is made
 for a word.  A null text counts as an empty one.
 """
@@ -16,7 +17,7 @@ import pyarrow as pa
 
 #: Texts are scanned in slices of about this many bytes; the scan needs some 40
 #: bytes of memory for each.  A longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -31,15 +32,25 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
-    folded = np.arange(256, dtype=np.uint64)
-    folded[65:91] += np.uint64(32)
-    space = np.zeros(256, dtype=bool)
-    space[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-    return mix(folded) | np.uint64(1), space
+@dataclass(frozen=True)
+class Alphabet:
+    """A code for every byte, and which bytes stand between words."""
 
+    codes: np.ndarray
+    breaks: np.ndarray
 
-_CODE, _SPACE = _byte_tables()
+    @classmethod
+    def of(cls, breaks: bytes, fold: bool = True) -> Alphabet:
+        """The alphabet where ``breaks`` end a word; with ``fold``, A to Z count as a to z."""
+        letters, between = np.arange(256, dtype=np.uint64), np.zeros(256, dtype=bool)
+        if fold:
+            letters[65:91] += np.uint64(32)
+        between[list(breaks)] = True
+        return cls(mix(letters) | np.uint64(1), between)
+
+
+WHITE_SPACE = b" \t\n\v\f\r"
+FOLDED = Alphabet.of(WHITE_SPACE)
 _powers = np.ones(1, dtype=np.uint64)
 
 
@@ -82,7 +93,7 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bounds, np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
 
 
-def scan(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
+def scan(column: pa.Array, slice_bytes: int = SLICE_BYTES, alphabet: Alphabet = FOLDED) -> Iterator[Words]:
     """Hash the words of every text, slice by slice."""
     if not len(column):
         return
@@ -91,14 +102,14 @@ def scan(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
     while start < len(column):
         end = int(np.searchsorted(offsets, offsets[start] + slice_bytes, side="right")) - 1
         end = min(max(end, start + 1), len(column))
-        yield _hash_slice(start, offsets[start:end + 1], data)
+        yield _hash_slice(start, offsets[start:end + 1], data, alphabet)
         start = end
 
 
-def _hash_slice(first: int, offsets: np.ndarray, data: np.ndarray) -> Words:
+def _hash_slice(first: int, offsets: np.ndarray, data: np.ndarray, alphabet: Alphabet) -> Words:
     base = offsets[0]
     part, edges = data[base:offsets[-1]], offsets - base
-    inside = ~_SPACE[part]
+    inside = ~alphabet.breaks[part]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     cuts = edges[:-1][edges[:-1] < len(part)]
@@ -108,7 +119,7 @@ def _hash_slice(first: int, offsets: np.ndarray, data: np.ndarray) -> Words:
         return Words(first, np.zeros(0, np.uint64), np.zeros(len(edges), np.int64), np.zeros(0, np.int64))
     place = np.arange(len(part)) - np.repeat(starts, np.diff(np.append(starts, len(part)))) \
         if starts[0] == 0 else _places(starts, len(part))
-    values = np.where(inside, _CODE[part] * _power_table(int(place.max()) + 1)[place], np.uint64(0))
+    values = np.where(inside, alphabet.codes[part] * _power_table(int(place.max()) + 1)[place], np.uint64(0))
     return Words(first, mix(np.add.reduceat(values, starts)), np.searchsorted(starts, edges),
                  np.add.reduceat(inside, starts, dtype=np.int64))
 
