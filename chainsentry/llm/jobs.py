@@ -20,6 +20,7 @@ from chainsentry.llm.parity_join import similar_documents
 from chainsentry.llm.pieces import encode_documents
 from chainsentry.llm.pitman_yor import score_documents
 from chainsentry.llm.ranked_search import ranked_documents
+from chainsentry.llm.repeats import without_repeats
 from chainsentry.llm.resample import quality_sample
 from chainsentry.llm.secrets import find_secrets
 from chainsentry.llm.url_filter import Rule, url_verdicts
@@ -89,3 +90,9 @@ def run_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def run_ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The fifty documents that match each benchmark item best."""
     return ranked_documents(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def run_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats passages from before, and a digest of the rest."""
+    return without_repeats(spark, _table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -6,6 +6,8 @@ read it, not the steps that made it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsentry.session import new_run_dir
@@ -25,3 +27,13 @@ class Workspace:
         path = f"{self.root}/{self._made:02d}-{name}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def save_bucketed(self, df: DataFrame, key: str, buckets: int, name: str) -> DataFrame:
+        """Write ``df`` in buckets of ``key``: grouping or joining by it then moves none of these rows."""
+        self._made += 1
+        table = f"{name.replace('-', '_')}_{uuid.uuid4().hex}"
+        (df.write.bucketBy(buckets, key).sortBy(key).format("parquet")
+         .option("path", f"{self.root}/{self._made:02d}-{name}").saveAsTable(table))
+        written = self.spark.table(table)
+        self.spark.sql(f"DROP TABLE {table}")  # only the catalog's entry; the files stay
+        return written

@@ -51,16 +51,16 @@ class Alphabet:
 
 WHITE_SPACE = b" \t\n\v\f\r"
 FOLDED = Alphabet.of(WHITE_SPACE)
-_powers = np.ones(1, dtype=np.uint64)
+_powers = np.ones((2, 1), dtype=np.uint64)
 
 
-def _power_table(n: int) -> np.ndarray:
-    """Powers 0 to n-1 of the hash's base, modulo 2**64."""
+def power_table(n: int) -> np.ndarray:
+    """Powers 0 to n-1, at least, of the hash's base and of its inverse, modulo 2**64."""
     global _powers
-    if len(_powers) < n:
-        steps = np.full(max(n, 1024), _POWER_BASE, dtype=np.uint64)
-        steps[0] = 1
-        _powers = np.multiply.accumulate(steps)
+    if _powers.shape[1] < n:
+        steps = np.ones((2, max(n, 1024)), dtype=np.uint64)
+        steps[:, 1:] = [[_POWER_BASE], [pow(_POWER_BASE, -1, 1 << 64)]]
+        _powers = np.multiply.accumulate(steps, axis=1)
     return _powers
 
 
@@ -119,7 +119,7 @@ def _hash_slice(first: int, offsets: np.ndarray, data: np.ndarray, alphabet: Alp
         return Words(first, np.zeros(0, np.uint64), np.zeros(len(edges), np.int64), np.zeros(0, np.int64))
     place = np.arange(len(part)) - np.repeat(starts, np.diff(np.append(starts, len(part)))) \
         if starts[0] == 0 else _places(starts, len(part))
-    values = np.where(inside, alphabet.codes[part] * _power_table(int(place.max()) + 1)[place], np.uint64(0))
+    values = np.where(inside, alphabet.codes[part] * power_table(int(place.max()) + 1)[0][place], np.uint64(0))
     return Words(first, mix(np.add.reduceat(values, starts)), np.searchsorted(starts, edges),
                  np.add.reduceat(inside, starts, dtype=np.int64))
 
