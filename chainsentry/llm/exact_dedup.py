@@ -33,27 +33,30 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     work = Workspace(spark, "exact-duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), normalised(F.col("text")).alias("text"))
-    rows = work.save(texts.select("doc_id", F.sha2("text", 256).alias("text_sha256"),
-                                  F.xxhash64("text").alias("digest"),
-                                  F.monotonically_increasing_id().alias("row")), "digests")
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt")
+    rows = work.save(texts.select("doc_id", F.sha2("text", 256).alias("text_sha256"), F.xxhash64("text").alias("digest"),
+                                  salt, F.monotonically_increasing_id().alias("row")), "digests")
     shared = rows.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
-    salts = shared.select("digest", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    dealt = (texts.select("text", F.xxhash64("text").alias("digest"),
-                          F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt")))
-    parts = (dealt.join(salts, ["digest", "salt"], "left_semi")
-             .groupBy("digest", "salt", "text").agg(F.count("*").alias("n")))
-    groups = work.save(parts.groupBy("digest", "text").agg(F.sum("n").alias("group_size"))
-                       .select(F.sha2("text", 256).alias("text_sha256"), "group_size"), "groups")
-    # The winner is found from ids alone, once the contents are known to agree.
-    first = (rows.join(groups, "text_sha256").groupBy("text_sha256", "group_size")
-             .agg(F.min(F.struct(F.col("doc_id").isNotNull().alias("named"), "doc_id", "row")).alias("first"))
-             .select("text_sha256", "group_size", F.col("first.doc_id").alias("keep_id"),
-                     F.col("first.row").alias("keep_row")))
+    dealt = texts.select("doc_id", "text", F.xxhash64("text").alias("digest"), salt)
+    first = F.min(F.struct(F.col("doc_id").isNotNull().alias("named"), "doc_id")).alias("first")
+    parts = (dealt.join(_in_all_salts(shared), ["digest", "salt"], "left_semi")
+             .groupBy("digest", "salt", "text").agg(F.count("*").alias("n"), first))
+    groups = work.save(parts.groupBy("digest", "text").agg(F.sum("n").alias("group_size"), F.min("first").alias("first"))
+                       .select(F.sha2("text", 256).alias("text_sha256"), "group_size", F.col("first.doc_id").alias("keep_id")), "groups")
     alone = F.col("group_size").isNull()
-    return (rows.join(first, "text_sha256", "left")
-            .select("doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
-                    F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                    (alone | (F.col("row") == F.col("keep_row"))).alias("kept"), "text_sha256"))
+    found = work.save(rows.join(_in_all_salts(groups), ["text_sha256", "salt"], "left").select(
+        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"), "text_sha256", "row"), "members")
+    # Of repeated rows with the staying doc_id, the first one stays.
+    stays = (found.filter("doc_id <=> keep_id").groupBy("text_sha256").agg(F.min("row").alias("row"))
+             .select("row", F.lit(True).alias("kept")))
+    return (found.join(stays, "row", "left")
+            .select("doc_id", "keep_id", "group_size", F.coalesce("kept", F.lit(False)).alias("kept"), "text_sha256"))
+
+
+def _in_all_salts(groups: DataFrame) -> DataFrame:
+    """``groups`` once for each salt, so that the rows of a large one can meet it in several tasks."""
+    return groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -69,8 +72,8 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     kept = docs.join(stays, docs["doc_id"].cast("long").eqNullSafe(stays["doc_id"])
                      & (key == stays["text_sha256"]))
     columns = [docs[c] for c in docs.columns]
-    once = kept.filter("repeats = 1").select(*columns)
-    again = (kept.filter("repeats > 1").select(stays["doc_id"].alias("__id"), stays["text_sha256"].alias("__text"),
+    once = kept.filter(stays["repeats"] == 1).select(*columns)
+    again = (kept.filter(stays["repeats"] > 1).select(stays["doc_id"].alias("__id"), stays["text_sha256"].alias("__text"),
                                                F.struct(*columns).alias("__row"))
              .groupBy("__id", "__text").agg(F.first("__row").alias("__row")).select("__row.*"))
     return once.unionByName(again)

@@ -444,9 +444,19 @@ def drop_similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5,
                            threshold: str = "0.8") -> DataFrame:
     """``docs`` with one document of each group of near copies, all columns as they were.
 
-    The document with the smallest doc_id of a group stays, with all its rows
-    if it is repeated.
+    The document with the smallest doc_id of a group stays (one without a doc_id
+    only if none has any), with all its rows if it is repeated.  Rows that share a
+    doc_id but not their text are documents of their own.
     """
-    found = similar_documents(spark, docs, width, threshold, count_links=False)
-    dropped = found.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, docs["doc_id"].cast("long") == dropped["doc_id"], "left_anti")
+    key = F.xxhash64("doc_id", "text")
+    keys = docs.select(key.alias("key"), F.col("doc_id").cast("long").alias("doc_id"))
+    found = similar_documents(spark, docs.select(key.alias("doc_id"), "text"), width, threshold, count_links=False)
+    groups = found.select(F.col("doc_id").alias("key"), F.col("component_id").alias("component")).distinct()
+    several = groups.groupBy("component").agg(F.count("*").alias("size")).filter("size > 1").select("component")
+    members = Workspace(spark, "near-copies").save(
+        groups.join(several, "component").join(keys.distinct(), "key"), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
+    stays = members.groupBy("component").agg(first).select("first.key")
+    dropped = members.join(stays, "key", "left_anti").select("key", "doc_id")
+    return docs.join(dropped, (F.xxhash64(docs["doc_id"], docs["text"]) == dropped["key"])
+                     & docs["doc_id"].cast("long").eqNullSafe(dropped["doc_id"]), "left_anti")

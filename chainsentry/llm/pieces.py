@@ -2,34 +2,36 @@
 
 The text is normalised by longest-prefix look-ups in the model's compiled
 character map, noting the source bytes of every character that comes out.
-Pieces never reach across the start of a word, so words are encoded one at a
-time and remembered; the source spans of their pieces follow from the notes.
+Pieces never reach across the start of a word, so each distinct word of some texts
+is encoded once; the source spans of the pieces follow from the notes.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from typing import NamedTuple
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
+from chainsentry.llm.words import Alphabet, run_digests
+
 #: The character that stands for a space inside pieces.
 SPACE = "▁"
-#: Words remembered per task; the memory starts anew beyond them.
-MAX_WORDS = 400_000
-#: Texts whose new words go to the library together.
-TEXTS_AT_ONCE = 200
+#: Texts that are encoded together have about this many bytes.
+BYTES_AT_ONCE = 1 << 20
 
+#: Every byte counts.
+BYTES = Alphabet.of(b"", fold=False)
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -67,14 +69,6 @@ class CharacterMap:
         return unit >> 10 << ((unit & 1 << 9) >> 6)
 
 
-class Word(NamedTuple):
-    """An encoded word: its ids as 32-bit integers, their decimal text, and the text they decode to."""
-
-    packed: bytes
-    ids: str
-    decoded: str
-
-
 class PieceEncoder:
     """Encodes and decodes texts as the model does, without begin or end marks."""
 
@@ -88,7 +82,8 @@ class PieceEncoder:
                       if p.type == model_format.ModelProto.SentencePiece.BYTE}
         #: Bytes of text that each piece stands for where every character stands for itself.
         self.sizes = np.array([1 if i in self.bytes else len(p.replace(SPACE, " ").encode())
-                               for i, p in enumerate(self.pieces)], dtype=np.int64)
+                               for i, p in enumerate(self.pieces)], dtype=np.int32)
+        self.decimals = np.array([f",{i}" for i in range(len(self.pieces))], dtype=bytes)
         bare = model_format.ModelProto.FromString(model)
         bare.normalizer_spec.Clear()
         bare.normalizer_spec.name = "identity"
@@ -99,7 +94,6 @@ class PieceEncoder:
         inner = any(SPACE in p.lstrip(SPACE) for p in self.pieces)
         if inner or spec.trainer_spec.treat_whitespace_as_suffix:
             raise ValueError("pieces of this model reach across words")
-        self.words: dict[str, Word] = {}
 
     def normalise(self, text: str) -> tuple[str, np.ndarray | None]:
         """The normalised text and the source byte at which each of its characters begins.
@@ -129,16 +123,35 @@ class PieceEncoder:
             starts.insert(0, starts[0] if starts else at)
         return "".join(out), np.array([*starts, at])
 
-    def encode(self, texts: list[str]) -> list[list[Word]]:
-        """The words of every text, encoded; their ids in a row are the text's ids."""
-        split = [_WORD.findall(self.normalise(text)[0]) for text in texts]
-        if len(self.words) >= MAX_WORDS:
-            self.words.clear()
-        fresh = [word for word in set().union(*split) if word not in self.words]
-        ids = self.plain.encode(fresh, out_type=int, num_threads=1)
-        self.words.update((word, Word(array("i", i).tobytes(), ",".join(map(str, i)), decoded))
-                          for word, i, decoded in zip(fresh, ids, self.plain.decode(ids, num_threads=1) if ids else ()))
-        return [[self.words[w] for w in words] for words in split]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of every text.  Each distinct word is encoded once."""
+        whole = [self.normalise(text)[0].replace(SPACE, " ").encode() for text in texts]
+        data = b"".join(whole)
+        if not data:
+            return [np.zeros(0, np.int32)] * len(texts)
+        codes, edges = np.frombuffer(data, dtype=np.uint8), np.cumsum([0, *map(len, whole)])
+        space = codes == 32
+        opens = space & ~np.append(False, space[:-1])  # a word has the spaces before it
+        opens[edges[:-1][edges[:-1] < len(codes)]] = True
+        starts = np.flatnonzero(opens)
+        _, sample, number = np.unique(run_digests(BYTES.codes[codes], starts), return_index=True, return_inverse=True)
+        ends = np.append(starts[1:], len(codes))
+        found = self.plain.encode([data[a:b].decode() for a, b in zip(starts[sample].tolist(), ends[sample].tolist())],
+                                  out_type=int, num_threads=1)
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
+        length = sizes[number]
+        done = np.append(0, np.cumsum(length))
+        ids = ids[np.repeat((np.cumsum(sizes) - sizes)[number] - done[:-1], length) + np.arange(done[-1])]
+        return np.split(ids, done[np.searchsorted(starts, edges[1:-1])])
+
+    def decode(self, ids: list[np.ndarray]) -> list[str]:
+        """The text that each row of ids stands for."""
+        return self.library.decode([i.tolist() for i in ids], num_threads=1) if ids else []
+
+    def in_decimal(self, ids: np.ndarray) -> bytes:
+        """The ids in decimal, joined by commas."""
+        return self.decimals[ids].tobytes().translate(None, b"\0")[1:]
 
     def _ends(self, word: str, ids: list[int]) -> list[tuple[int, int, int]]:
         """(id, whole characters, bytes) of a word up to the end of each of its pieces."""
@@ -148,43 +161,35 @@ class PieceEncoder:
             out.append((i, len(data[:done].decode(errors="ignore")), done))
         return out
 
-    def spans(self, text: str) -> list[tuple[int, int, int]]:
-        """(id, start, end) of every piece, as bytes of the original text.
+    def edges(self, text: str, ids: np.ndarray) -> np.ndarray:
+        """Where the pieces of ``text`` meet: piece i stands for its bytes from edge i to edge i + 1.
 
         A piece made of nothing in the text, such as the added first space, has
         an empty span.  Pieces that are single bytes of a character split its span
         only where the text was not changed.
         """
+        if not self.map.units and not self.rules.remove_extra_whitespaces and SPACE not in text:
+            edges = np.zeros(len(ids) + 1, dtype=np.int32)
+            np.cumsum(self.sizes[ids], out=edges[1:])
+            edges[1:] -= bool(self.rules.add_dummy_prefix)
+            if edges[-1] == len(text.encode()):
+                return edges
         normal, starts = self.normalise(text)
         prefix = bool(normal and self.rules.add_dummy_prefix)
         if starts is None:
             sizes = [0 if i == 0 and prefix else 1 if c == SPACE and text[i - prefix] == " " else len(c.encode())
                      for i, c in enumerate(normal)]
             starts = np.cumsum([0, *sizes])
-        out, first = [], 0
-        for found, word in zip(_WORD.findall(normal), self.encode([text])[0]):
-            before = int(starts[first])
-            for i, chars, done in self._ends(found, array("i", word.packed).tolist()):
+        words = _WORD.findall(normal)
+        out, first = [int(starts[0])], 0
+        for word, own in zip(words, self.plain.encode(words, out_type=int, num_threads=1)):
+            for i, chars, done in self._ends(word, own):
                 end = int(starts[first + chars])
-                if i in self.bytes and found[:chars].encode() != found.encode()[:done]:
-                    end = min(end + done - len(found[:chars].encode()), int(starts[first + chars + 1]))
-                out.append((i, before, end))
-                before = end
-            first += len(found)
-        return out
-
-    def locate(self, text: str, words: list[Word]) -> np.ndarray:
-        """What :meth:`spans` finds, as rows of an array; ``words`` are those of ``text``."""
-        if self.map.units or self.rules.remove_extra_whitespaces or SPACE in text:
-            return np.array(self.spans(text), dtype=np.int64).reshape(-1, 3)
-        ids = np.frombuffer(b"".join([w.packed for w in words]), dtype=np.int32)
-        ends = np.cumsum(self.sizes[ids]) - bool(self.rules.add_dummy_prefix)
-        return np.stack([ids, np.append(0, ends)[:len(ids)], ends], axis=1)
-
-    def decode(self, words: list[Word]) -> str:
-        """The text that the ids of ``words`` decode to."""
-        text = "".join(w.decoded for w in words)
-        return text[1:] if self.rules.add_dummy_prefix and text[:1] == " " else text
+                if i in self.bytes and word[:chars].encode() != word.encode()[:done]:
+                    end = min(end + done - len(word[:chars].encode()), int(starts[first + chars + 1]))
+                out.append(end)
+            first += len(word)
+        return np.array(out, dtype=np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -193,41 +198,47 @@ def _encoder(name: str) -> PieceEncoder:
         return PieceEncoder(f.read())
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of about BYTES_AT_ONCE; a longer text is one by itself."""
+    start, size = 0, 0
+    for row, length in enumerate(pc.binary_length(batch.column(1)).fill_null(0).to_pylist()):
+        if row > start and size + length > BYTES_AT_ONCE:
+            yield batch.slice(start, row - start)
+            start, size = row, 0
+        size += length
+    yield batch.slice(start)
+
+
 def encode_documents(docs: DataFrame, model_path: str, pieces: bool = False) -> DataFrame:
     """Encode every text of ``docs`` (doc_id, text) and decode it again.
 
     Returns doc_id, n_tokens, ids_sha256 (digest of the ids in decimal, joined by
-    commas) and decoded_sha256; with ``pieces`` also the ids with their byte spans
-    in the original text.  Null and empty texts have no tokens.  Repeated rows are
-    encoded each on its own.
+    commas) and decoded_sha256.  With ``pieces`` there are also the ids themselves
+    and edges, one more than ids: piece i stands for the bytes of the original
+    text from edge i to edge i + 1.  Null and empty texts have no tokens.  Repeated
+    rows are encoded each on its own.
     """
     docs.sparkSession.sparkContext.addFile(model_path)
     name = model_path.rstrip("/").rsplit("/", 1)[-1]
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    kind = pa.list_(pa.struct([("id", pa.int32()), ("start", pa.int64()), ("end", pa.int64())]))
-    fields = [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids_sha256", pa.string()),
-              ("decoded_sha256", pa.string())] + [("pieces", kind)] * pieces
     if pieces:
-        schema += ", pieces array<struct<id: int, start: long, end: long>>"
+        schema += ", ids array<int>, edges array<int>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name)
-        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
-        for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                encoded = encoder.encode(texts)
-                columns = [[sum([len(w.packed) for w in words]) // 4 for words in encoded],
-                           [digest(",".join([w.ids for w in words])) for words in encoded],
-                           [digest(encoder.decode(words)) for words in encoded]]
-                arrays = [part.column(0), *(pa.array(c, t) for c, (_, t) in zip(columns, fields[1:]))]
-                if pieces:
-                    found = np.concatenate([encoder.locate(t, words) for t, words in zip(texts, encoded)])
-                    spans = pa.StructArray.from_arrays(
-                        [pa.array(found[:, i].astype(f.type.to_pandas_dtype())) for i, f in enumerate(kind.value_type)],
-                        fields=list(kind.value_type))
-                    edges = pa.array(np.cumsum([0, *columns[0]]), pa.int32())
-                    arrays.append(pa.ListArray.from_arrays(edges, spans, type=kind))
-                yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields))
+        digest = lambda data: hashlib.sha256(data).hexdigest()
+        for part in chain.from_iterable(map(_parts, batches)):
+            texts = [t or "" for t in part.column(1).to_pylist()]
+            ids = encoder.encode(texts)
+            columns = {"doc_id": part.column(0), "n_tokens": pa.array([len(i) for i in ids], pa.int64()),
+                       "ids_sha256": pa.array([digest(encoder.in_decimal(i)) for i in ids], pa.string()),
+                       "decoded_sha256": pa.array([digest(t.encode()) for t in encoder.decode(ids)], pa.string())}
+            if pieces:
+                columns |= {"ids": _lists(ids), "edges": _lists([encoder.edges(t, i) for t, i in zip(texts, ids)])}
+            yield pa.RecordBatch.from_pydict(columns)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
+
+
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.zeros(0, np.int32)])))

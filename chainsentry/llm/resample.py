@@ -22,7 +22,7 @@ from chainsentry.llm.words import Words, mix, scan
 
 #: Hash buckets of the n-gram models.
 BUCKETS = 1 << 16
-#: Labelled documents the target model and the cut are fitted on, at most.
+#: Labelled documents the target model and the cut are fitted on, by default.
 MAX_LABELS = 50_000
 #: One good labelled document in this many is held back from the target model and
 #: used to set the cut, as the model favours texts that it has learnt from.
@@ -90,8 +90,8 @@ class Sampler:
         return -np.log(-np.log(even))
 
 
-def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> tuple[Sampler, DataFrame]:
-    """Fit on ``labels`` (doc_id, quality 0 or 1); returns the sampler and every document's weights.
+def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> tuple[Sampler, DataFrame]:
+    """Fit on up to ``max_labels`` of ``labels`` (doc_id, quality 0 or 1); returns the sampler and every document's weights.
 
     The number k of documents to take is the number whose log weight passes a
     cut; the cut separates good from bad labelled documents best, both kinds
@@ -102,7 +102,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> tuple[Sample
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     labels = (labels.filter("doc_id is not null and quality in (0, 1)")
               .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("quality").alias("quality")))
-    sample = labels.orderBy(F.xxhash64("doc_id")).limit(MAX_LABELS).toPandas()
+    sample = labels.orderBy(F.xxhash64("doc_id")).limit(max_labels).toPandas()
     held = mix(sample.doc_id.to_numpy(np.int64).view(np.uint64)) % np.uint64(HELD_BACK) == 0
     good = np.sort(sample.doc_id[(sample.quality == 1) & ~held].to_numpy(np.int64))
     sample = sample[(sample.quality == 0) | held]
@@ -166,8 +166,8 @@ def keep_quality_sample(spark: SparkSession, docs: DataFrame, labels: DataFrame)
     """The rows of ``docs`` that :func:`quality_sample` takes, with all their columns."""
     sampler, _ = fit(spark, docs, labels)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts = (batch.column(batch.schema.get_field_index(c)) for c in ("doc_id", "text"))
-            yield batch.filter(pa.array(sampler.weights(texts) + sampler.noise(ids) >= sampler.least))
-    return docs.mapInArrow(run, docs.schema)
+    @F.arrow_udf("boolean")
+    def taken(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for ids, texts in batches:
+            yield pa.array(sampler.weights(texts) + sampler.noise(ids) >= sampler.least)
+    return docs.filter(taken(docs["doc_id"], docs["text"]))

@@ -117,19 +117,16 @@ def _hash_slice(first: int, offsets: np.ndarray, data: np.ndarray, alphabet: Alp
     starts = np.flatnonzero(opens)
     if not len(starts):
         return Words(first, np.zeros(0, np.uint64), np.zeros(len(edges), np.int64), np.zeros(0, np.int64))
-    place = np.arange(len(part)) - np.repeat(starts, np.diff(np.append(starts, len(part)))) \
-        if starts[0] == 0 else _places(starts, len(part))
-    values = np.where(inside, alphabet.codes[part] * power_table(int(place.max()) + 1)[0][place], np.uint64(0))
-    return Words(first, mix(np.add.reduceat(values, starts)), np.searchsorted(starts, edges),
+    codes = np.where(inside, alphabet.codes[part], np.uint64(0))
+    return Words(first, run_digests(codes, starts), np.searchsorted(starts, edges),
                  np.add.reduceat(inside, starts, dtype=np.int64))
 
 
-def _places(starts: np.ndarray, size: int) -> np.ndarray:
-    """Distance of each byte from the start of its word (0 before the first)."""
-    place = np.zeros(size, dtype=np.int64)
-    place[starts[0]:] = np.arange(size - starts[0]) - np.repeat(
-        starts - starts[0], np.diff(np.append(starts, size)))
-    return place
+def run_digests(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the codes from each start to the next; codes of 0 at a run's end don't count."""
+    head = int(starts[0])
+    place = np.arange(head, len(codes)) - np.repeat(starts, np.diff(np.append(starts, len(codes))))
+    return mix(np.add.reduceat(codes[head:] * power_table(int(place.max()) + 1)[0][place], starts - head))
 
 
 def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

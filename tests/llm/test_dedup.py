@@ -36,6 +36,11 @@ def test_one_row_of_each_text_stays_whole(spark):
     assert len(texts) == len(set(texts)) == len({_norm(t) for _, t in ODD}) + 1
 
 
+def test_columns_of_any_name_pass(spark):
+    docs = documents(spark, [(1, "same"), (2, "same"), (1, "same"), (3, "other")]).selectExpr("*", "7 as repeats", "8 as salt", "9 as kept")
+    assert sorted((r.doc_id, r.repeats) for r in drop_exact_duplicates(spark, docs).collect()) == [(1, 7), (3, 7)]
+
+
 def _components(rows, width, percent):
     sets = []
     for doc, text in rows:
@@ -95,6 +100,13 @@ def test_near_copies_leave_one_document(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3, 20, None}
 
 
+def test_a_repeated_doc_id_does_not_take_another_text_along(spark):
+    text, clean = prose(5, 300), prose(9, 300)
+    rows = [(1, text), (2, edited(text, 1, 2)), (2, clean), (None, edited(text, 2, 2)), (None, prose(10, 200)), (4, prose(10, 200))]
+    kept = drop_similar_documents(spark, documents(spark, rows))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, text), (2, clean), (4, prose(10, 200))]
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert exact_duplicates(spark, none).count() == similar_documents(spark, none).count() == 0

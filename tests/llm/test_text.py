@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -46,15 +47,19 @@ def test_encoder_equals_the_library(rules):
         model = spec.SerializeToString()
     ours, library = PieceEncoder(model), sentencepiece.SentencePieceProcessor(model_proto=model)
     for text in _odd_texts(3000):
-        words, ids = ours.encode([text])[0], library.encode(text)
-        assert ",".join(w.ids for w in words) == ",".join(map(str, ids)), text
-        assert ours.decode(words) == library.decode(ids), text
-        spans, data = ours.spans(text), text.encode()
-        assert [s[0] for s in spans] == ids
-        assert all(a[2] == b[1] for a, b in zip(spans, spans[1:]))
-        assert list(map(tuple, ours.locate(text, words).tolist())) == spans
+        found, ids = ours.encode([text])[0], library.encode(text)
+        assert found.tolist() == ids, text
+        assert ours.in_decimal(found).decode() == ",".join(map(str, ids)), text
+        assert ours.decode([found]) == [library.decode(ids)], text
+        edges, data = ours.edges(text, found), text.encode()
+        assert len(edges) == len(ids) + 1 and (np.diff(edges) >= 0).all()
         if rules == "none":
-            assert b"".join(data[a:b] for _, a, b in spans) == data
+            assert (edges[0], edges[-1]) == (0, len(data))
+            for i, a, b in zip(ids, edges, edges[1:]):
+                piece = library.id_to_piece(i).replace("\u2581", " ")
+                assert library.is_byte(i) or piece.strip(" ") == data[a:b].decode().replace("\u2581", " ").strip(" "), text
+    together = _odd_texts(500)
+    assert [i.tolist() for i in ours.encode(together)] == library.encode(together)
 
 
 def test_encoded_documents(spark):
@@ -73,9 +78,10 @@ def _check_pieces(rows, docs):
     assert Counter(r.doc_id for r in rows) == Counter(doc for doc, _ in docs)
     for row in rows:
         data = (texts[row.doc_id] or "").encode()
-        assert [p.id for p in row.pieces] == library.encode(data.decode())
-        assert b"".join(data[p.start:p.end] for p in row.pieces) == data
-        assert (row.n_tokens, row.ids_sha256) == (len(row.pieces), sha(",".join(str(p.id) for p in row.pieces)))
+        assert row.ids == library.encode(data.decode())
+        assert b"".join(data[a:b] for a, b in zip(row.edges, row.edges[1:])) == data
+        assert len(row.edges) == len(row.ids) + 1
+        assert (row.n_tokens, row.ids_sha256) == (len(row.ids), sha(",".join(map(str, row.ids))))
 
 
 def test_encoding_job_returns_ids_and_spans(spark, tmp_path):
