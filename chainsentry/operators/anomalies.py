@@ -99,6 +99,23 @@ def large_transaction(tx: DataFrame, as_of, days: float = LOOKBACK_DAYS) -> Data
                        "median_amount", "threshold")
 
 
+def large_rows(tx: DataFrame, as_of, days: float = LOOKBACK_DAYS) -> DataFrame:
+    """The whole fact-table rows that :func:`large_transaction` flags."""
+    limits = wallet_amount_stats(tx, as_of, days).select("observed_wallet", "threshold")
+    return (trailing_window(tx, as_of, days).join(limits, "observed_wallet")
+            .filter(F.col("amount").cast("double") > F.col("threshold")).drop("threshold"))
+
+
+def counterparty_snapshot(tx: DataFrame, as_of, days: float = LOOKBACK_DAYS) -> DataFrame:
+    """The pairs that :func:`incremental_new_counterparty` remembers after its run at ``as_of``.
+
+    Each (wallet, recipient) pair of the look-back with the first and last time it was
+    seen there.  A later run can start from it as its ``state``.
+    """
+    return (trailing_window(tx, as_of, days).groupBy("observed_wallet", "to_address")
+            .agg(F.min("timestamp_utc").alias("first_seen"), F.max("timestamp_utc").alias("last_seen")))
+
+
 def approx_large_transaction(tx: DataFrame, as_of, days: float = LOOKBACK_DAYS,
                              accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Large-transaction flags with the approximate wallet median."""
@@ -279,6 +296,11 @@ SELECT observed_wallet AS wallet, tx_id AS transaction_id, 'new_counterparty' AS
 FROM f WHERE wr > 1
 """
 
+COUNTERPARTY_SNAPSHOT_SQL = f"""
+SELECT observed_wallet, to_address, MIN(timestamp_utc) AS first_seen, MAX(timestamp_utc) AS last_seen
+FROM transactions WHERE {_WINDOW_30} GROUP BY observed_wallet, to_address
+"""
+
 NEW_COUNTERPARTY_SQL = _NEW_COUNTERPARTY_TEMPLATE
 
 INCREMENTAL_NEW_COUNTERPARTY_SQL = (

@@ -91,7 +91,7 @@ def derive(polls: DataFrame) -> DataFrame:
     })
 
     has_cd = c("_cd").isNotNull()
-    cd_bad = has_cd & (c("_cd_t") != "OBJECT")
+    cd_bad = has_cd & (c("_cd_t") == "NULL")
     dec_text = as_text(c("_dec"))
     decimals = (F.when(c("_dec").isNull(), F.lit(DEFAULT_DECIMALS))
                 .when(c("_dec_t") == "NUMBER",
@@ -216,6 +216,12 @@ def valid_records(derived: DataFrame) -> DataFrame:
         "token", "amount", "raw")
 
 
+#: What the quarantine keeps of a rejected element, besides the reason.
+QUARANTINED = ["cycle_at", "observed_wallet", "pos", "fetched_at", "raw"]
+QUARANTINE_SCHEMA = ("cycle_at timestamp, observed_wallet string, pos int, fetched_at timestamp, raw string, "
+                     "reject_reason string")
+
+
 def rejected_records(polls: DataFrame) -> DataFrame:
     """Quarantine rows: rejected elements with their reason and raw object."""
     return rejected_from(derive(polls), [n for n in polls.columns if n != "elem"])

@@ -2,54 +2,61 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsentry import schemas
+from chainsentry.functions.timeops import as_utc, key_text, ts_lit
 from chainsentry.operators import anomalies, merge, metrics, normalize, reports, rules, runlog
 from chainsentry.plans import alerting
+from chainsentry.session import path_exists
 from chainsentry.sources import archive, exports, explorer, tables
-from chainsentry.sources.daytable import DayTable
+from chainsentry.sources.facts import StandingFacts
+
 
+def stopping_wallet(cycle_pages: DataFrame, watchlist: DataFrame):
+    """The first wallet of the list whose attempts all failed, with its place there; None without one."""
+    wallets = explorer.watched_wallets(watchlist).withColumnRenamed("wallet", "observed_wallet")
+    failed = explorer.failed_fetches(cycle_pages, watchlist).join(wallets, "observed_wallet")
+    return failed.agg(F.min(F.struct("list_pos", "observed_wallet")).alias("stop")).first()["stop"]
 
-def cycle_batch(pages: DataFrame, watchlist: DataFrame, cycle_at) -> tuple[DataFrame, bool]:
+
+def cycle_batch(pages: DataFrame, watchlist: DataFrame, cycle_at) -> tuple[DataFrame, str | None]:
     """First-page polls of one cycle for the wallets before the first exhausted one.
 
     Wallets are walked in watchlist order; when a wallet's three attempts all
     failed, that wallet and the ones after it are left out of the cycle and
-    the second value is False (the cycle stopped early).
+    the second value names it (the cycle stopped early).
     """
-    from chainsentry.functions.timeops import ts_lit
     cycle_pages = pages.filter(F.col("cycle_at") == ts_lit(cycle_at))
-    wallets = explorer.watched_wallets(watchlist)
-    failed = explorer.failed_fetches(cycle_pages, watchlist)
-    stop = (failed.join(wallets.withColumnRenamed("wallet", "observed_wallet"), "observed_wallet")
-            .agg(F.min("list_pos").alias("stop")).first()["stop"])
+    stop = stopping_wallet(cycle_pages, watchlist)
     polls = explorer.first_page_elements(cycle_pages, watchlist)
     if stop is None:
-        return polls, True
-    bound = F.struct(F.lit(stop["file_path"]).alias("file_path"),
-                     F.lit(stop["row_index"]).cast("long").alias("row_index"))
-    allowed = wallets.filter(F.col("list_pos") < bound)
+        return polls, None
+    bound = F.struct(F.lit(stop["list_pos"]["file_path"]).alias("file_path"),
+                     F.lit(stop["list_pos"]["row_index"]).cast("long").alias("row_index"))
+    allowed = explorer.watched_wallets(watchlist).filter(F.col("list_pos") < bound)
     return (polls.join(allowed.select(F.col("wallet").alias("observed_wallet")),
-                       "observed_wallet", "left_semi"), False)
+                       "observed_wallet", "left_semi"), stop["observed_wallet"])
 
 
 def merge_facts(spark: SparkSession, path: str, facts: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge load-projection rows into the fact table at ``path`` and return it.
+    """Merge load-projection rows into the versioned fact table at ``path`` and return it.
 
-    The first merge creates the table from ``facts``; later ones take the stored
-    table and rewrite only the days that the batch touches.  One writer at a time.
+    The table begins as ``facts``.  The merged table is written as its new version;
+    an empty batch leaves the current one in place.
     """
-    table = DayTable(spark, path, schemas.TRANSACTIONS)
-    last = table.last_commit()
-    if last is None:
-        table.commit(merge.upsert_transactions(facts, batch), 0)
+    if tables.current_version(spark, path) is None:
+        tables.write_version(merge.upsert_transactions(facts, batch), path)
     else:
         batch = batch.persist()
-        table.merge(batch, merge.KEY, merge.upsert_transactions, last + 1)
+        if not batch.isEmpty():
+            current = tables.read_current(spark, path, schemas.TRANSACTIONS)
+            tables.write_version(merge.upsert_transactions(current, batch), path)
         batch.unpersist()
-    return table.read()
+    return tables.read_current(spark, path, schemas.TRANSACTIONS)
 
 
 def etl_cycle(spark: SparkSession, pages: DataFrame, watchlist: DataFrame, facts: DataFrame,
@@ -58,28 +65,58 @@ def etl_cycle(spark: SparkSession, pages: DataFrame, watchlist: DataFrame, facts
 
     Steps: fetch first pages (stopping at an exhausted wallet), archive the
     raw polls, parse and validate, archive valid records, quarantine rejects,
-    merge into the workspace's fact table (see :func:`merge_facts`), and, unless
-    the cycle stopped early, rewrite the lifetime metrics and write the anomaly
-    and last-hour alert exports.  Elements are parsed once for all steps.
+    merge into the workspace's standing fact table, which begins as ``facts``, and,
+    unless the cycle stopped early, rewrite the lifetime metrics and write the anomaly
+    and last-hour alert exports.  Last, a line for the cycle goes to the workspace's
+    ``cycles`` log (:data:`schemas.CYCLE_REPORT`).
+
+    Elements are parsed once for all steps.  Archives, quarantine and merge are
+    written once per cycle, so a cycle that died half-way can run again.
     """
-    polls, complete = cycle_batch(pages, watchlist, cycle_at)
+    name, table = key_text(cycle_at), StandingFacts(spark, f"{workspace}/transactions")
+    table.start(facts)
+    polls, stopped_at = cycle_batch(pages, watchlist, cycle_at)
     polls = polls.persist()
     derived = normalize.derive(polls).persist()
-    archive.raw_snapshot_write(polls.select("observed_wallet", "fetched_at", "pos", "raw"),
-                               f"{workspace}/raw_archive")
-    archive.structured_snapshot_write(normalize.valid_records(derived), f"{workspace}/structured_archive")
-    normalize.rejected_from(derived, ["cycle_at", "observed_wallet", "fetched_at", "pos", "raw"]).write.mode(
-        "append").parquet(f"{workspace}/quarantine")
-    merged = merge_facts(spark, f"{workspace}/transactions", facts, normalize.projection_from(derived))
-    derived.unpersist()
-    polls.unpersist()
-    if complete:
+    valid = normalize.projection_from(derived).persist()
+
+    def once(kind: str, write) -> None:
+        path = f"{workspace}/{kind}/cycle={name}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            write(path)
+    once("raw_archive", lambda path: archive.raw_snapshot_write(
+        polls.select("observed_wallet", "fetched_at", "pos", "raw"), path))
+    once("structured_archive", lambda path: archive.structured_snapshot_write(normalize.valid_records(derived), path))
+    once("quarantine", lambda path: normalize.rejected_from(derived, normalize.QUARANTINED).write.mode("append").parquet(path))
+    table.merge(valid, name)
+    merged = table.read().persist()
+    if stopped_at is None:
         tables.write_version(metrics.wallet_metrics(merged), f"{workspace}/wallet_metrics")
         exports.export(spark, lambda: anomalies.detect_anomalies(merged, as_of),
                        f"{workspace}/exports", "anomalies", as_of, schemas.ANOMALIES)
         exports.export(spark, lambda: rules.alerts_export_rows(alert_log, as_of),
                        f"{workspace}/exports", "alerts", as_of, schemas.ALERT_EXPORT)
-    return merged
+    keys = valid.select(*merge.KEY).distinct()
+    inserted = keys.join(table.read(before=name).select(*merge.KEY), merge.KEY, "left_anti").count()
+    line = spark.createDataFrame([(as_utc(cycle_at), stopped_at, keys.count(), inserted, merged.count())], schemas.CYCLE_REPORT)
+    tables.append_batch(spark, line.coalesce(1), f"{workspace}/cycles", tables.batch_id(name))
+    for kept in (merged, valid, derived, polls):
+        kept.unpersist()
+    return table.read()
+
+
+def etl_service(spark: SparkSession, pages: DataFrame, watchlist: DataFrame, facts: DataFrame,
+                alert_log: DataFrame, workspace: str) -> DataFrame:
+    """Run every recorded cycle in turn on the tables of ``workspace``; a row per cycle says what it changed.
+
+    A cycle that stops at an exhausted wallet keeps what it merged, and the next one
+    runs all the same.  Cycles that the workspace's log holds are done, so a service
+    that was stopped goes on where it was.
+    """
+    for row in pages.groupBy("cycle_at").agg(F.max("requested_at").alias("ends_at")).orderBy("cycle_at").collect():
+        if not tables.batch_done(spark, f"{workspace}/cycles", tables.batch_id(key_text(row.cycle_at))):
+            etl_cycle(spark, pages, watchlist, facts, alert_log, row.cycle_at, row.ends_at, workspace)
+    return tables.read_log(spark, f"{workspace}/cycles", schemas.CYCLE_REPORT)
 
 
 def rule_alert_cycle(spark: SparkSession, tx: DataFrame, thresholds: DataFrame, log_path: str,
@@ -95,6 +132,39 @@ DASHBOARD_SETS = ("wallet_activity_7d", "top_wallets_by_volume", "daily_trend_30
                   "latest_alerts", "dashboard_kpis")
 
 
+def dashboard_sets(tx: DataFrame, alert_log: DataFrame, as_of) -> dict[str, DataFrame]:
+    """Every result set of the dashboard, by name."""
+    return {
+        "wallet_activity_7d": reports.wallet_activity_7d(tx, as_of),
+        "top_wallets_by_volume": reports.top_wallets_by_volume(tx, as_of),
+        "daily_trend_30d": reports.daily_trend_30d(tx, as_of),
+        "latest_alerts": rules.latest_alerts(alert_log, as_of),
+        "dashboard_kpis": reports.dashboard_kpis(tx, as_of),
+    }
+
+
+def dashboard_table(tx: DataFrame, alert_log: DataFrame, as_of) -> DataFrame:
+    """All result sets of the dashboard in one table.
+
+    ``item`` is what a row is about: a wallet, a day or a headline figure's name.
+    An alert is kept whole, as JSON in ``detail``.
+    """
+    sets = dashboard_sets(tx, alert_log, as_of)
+
+    def part(name: str, rows: DataFrame, item, n_tx=None, amount=None, detail=None) -> DataFrame:
+        columns = [F.lit(name), item, F.lit(None) if n_tx is None else n_tx, F.lit(None) if amount is None else amount,
+                   F.lit(None) if detail is None else detail]
+        return rows.select(*[c.cast(f.dataType).alias(f.name) for c, f in zip(columns, schemas.DASHBOARD)])
+    c, figures = F.col, sets["dashboard_kpis"]
+    parts = [part("wallet_activity_7d", sets["wallet_activity_7d"], c("wallet"), c("total_tx"), c("total_amount")),
+             part("top_wallets_by_volume", sets["top_wallets_by_volume"], c("observed_wallet"), amount=c("volume")),
+             part("daily_trend_30d", sets["daily_trend_30d"], c("day"), c("transactions")),
+             part("latest_alerts", sets["latest_alerts"], c("wallet"), detail=F.to_json(F.struct("*")))]
+    parts += [part("dashboard_kpis", figures, F.lit(name), c(name)) for name in ("active_wallets_7d", "tx_7d")]
+    parts.append(part("dashboard_kpis", figures, F.lit("top5_volume_30d"), amount=c("top5_volume_30d")))
+    return reduce(DataFrame.union, parts)
+
+
 def dashboard_queries(spark: SparkSession, tx: DataFrame, alert_log: DataFrame, as_of,
                       folder: str) -> DataFrame:
     """Refresh every dashboard result set together, as new table versions.
@@ -102,13 +172,7 @@ def dashboard_queries(spark: SparkSession, tx: DataFrame, alert_log: DataFrame,
     Returns one row per result set with its name, stored location and row
     count, read back from what was written.
     """
-    sets = {
-        "wallet_activity_7d": reports.wallet_activity_7d(tx, as_of),
-        "top_wallets_by_volume": reports.top_wallets_by_volume(tx, as_of),
-        "daily_trend_30d": reports.daily_trend_30d(tx, as_of),
-        "latest_alerts": rules.latest_alerts(alert_log, as_of),
-        "dashboard_kpis": reports.dashboard_kpis(tx, as_of),
-    }
+    sets = dashboard_sets(tx, alert_log, as_of)
     summaries = []
     for name, df in sets.items():
         where = tables.write_version(df, f"{folder}/{name}")

@@ -3,7 +3,7 @@
 Each function takes a session and the folder that holds the tables as
 ``<name>.parquet`` (``transactions``, ``explorer_pages``, ``watchlist``,
 ``alert_thresholds``, ``alert_rules_log``, ``run_history``,
-``query_history``) and returns the job's result as a DataFrame.  Jobs that
+``query_history``, ``archive_entries``) and returns the job's result as a DataFrame.  Jobs that
 write (archives, logs, exports, rebuilt tables) write under a fresh folder of
 the shared work root (``spark.checkpoint.dir``) and return what they wrote,
 read back.  Those that add to a table from run to run take a ``workspace``
@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsentry import schemas
-from chainsentry.functions.timeops import cutoff, ts_lit
+from chainsentry.functions.timeops import cutoff, key_text, ts_lit
 from chainsentry.operators import (
-    anomalies, merge, metrics, normalize, reports, rules, runlog, window,
+    anomalies, episodes, flows, merge, metrics, normalize, reconcile, reports, rules, runlog, tracing, window,
 )
 from chainsentry.plans import alerting, cycles
 from chainsentry.session import ensure_utc, new_run_dir
@@ -216,20 +216,45 @@ def run_incremental_new_counterparty(spark, folder, as_of=AS_OF, split=INCREMENT
     tx = _t(spark, folder, "transactions")
     start = cutoff(as_of, days=anomalies.LOOKBACK_DAYS)
     work = workspace or new_run_dir(spark, "incremental_new_counterparty")
-    state_path = f"{work}/counterparty_state"
-    if tables.current_version(spark, state_path) is None:
-        tables.write_version(anomalies.counterparty_state(tx, start, split), state_path)
-    state = tables.read_current(spark, state_path, _STATE_SCHEMA)
+    # A state is kept for each time it describes, so a run that is repeated starts from the same one.
+    states, name = f"{work}/counterparty_state", lambda time: tables.batch_id(key_text(time))
+    tables.append_batch(spark, anomalies.counterparty_state(tx, start, split), states, name(split))
+    state = tables.read_batch(spark, states, name(split), _STATE_SCHEMA)
     new_rows = tx.filter(F.col("timestamp_utc") >= ts_lit(split))
     flags, updated = anomalies.incremental_new_counterparty(new_rows, state, start, as_of)
     flags_path = tables.write_version(flags, f"{work}/flags")
-    tables.write_version(updated, state_path)
+    tables.append_batch(spark, updated, states, name(as_of))
     return tables.read_table(spark, flags_path, schemas.ANOMALIES)
 
 
 _STATE_SCHEMA = "observed_wallet string, to_address string, last_seen timestamp"
 
 
+def run_counterparty_state_snapshot(spark, folder, as_of=AS_OF, workspace=None):
+    """Write the pairs known at ``as_of`` with their first and last time.
+
+    An incremental run in the same ``workspace`` whose ``split`` is ``as_of`` starts from them.
+    """
+    work = workspace or new_run_dir(spark, "counterparty_state_snapshot")
+    snapshot = anomalies.counterparty_snapshot(_t(spark, folder, "transactions"), as_of)
+    written = spark.read.schema(snapshot.schema).parquet(tables.write_version(snapshot, f"{work}/snapshot"))
+    tables.append_batch(spark, written.drop("first_seen"), f"{work}/counterparty_state", tables.batch_id(key_text(as_of)))
+    return written
+
+
+def run_trace_flagged_funds(spark, folder, as_of=AS_OF):
+    tx = _t(spark, folder, "transactions")
+    return tracing.trace_funds(spark, tx, tracing.flagged_arrivals(tx, as_of), new_run_dir(spark, "trace_flagged_funds"))
+
+
+def run_token_flow_history(spark, folder):
+    return flows.token_flow_history(_t(spark, folder, "transactions"))
+
+
+def run_alert_episodes(spark, folder, as_of=AS_OF):
+    return episodes.alert_episodes(_t(spark, folder, "alert_rules_log"), as_of)
+
+
 # ---- run history -----------------------------------------------------------------
 
 def run_failed_runs(spark, folder, as_of=AS_OF):
@@ -324,11 +349,21 @@ def run_scale_amount(spark, folder):
 
 
 def run_validate_transactions(spark, folder):
-    """Validated records; those rejected are also written to a quarantine with reason and raw object."""
-    polls = _polls(spark, folder)
-    rejected = normalize.rejected_from(normalize.derive(polls), ["cycle_at", "observed_wallet", "fetched_at", "pos", "raw"])
-    rejected.write.parquet(new_run_dir(spark, "quarantine"))
-    return normalize.validate_transactions(polls)
+    """Each element with its reject reason; rejected ones are also written to a quarantine."""
+    work = new_run_dir(spark, "validate_transactions")
+    derived = normalize.derive(_polls(spark, folder)).select(*normalize.QUARANTINED, "reject_reason")
+    derived.write.parquet(f"{work}/checked")
+    checked = spark.read.schema(normalize.QUARANTINE_SCHEMA).parquet(f"{work}/checked")
+    checked.filter("reject_reason is not null").write.parquet(f"{work}/quarantine")
+    return checked.select("cycle_at", "observed_wallet", "pos", "fetched_at", "reject_reason")
+
+
+def run_quarantine_scan(spark, folder):
+    """Write the rejected elements of all polls to a quarantine and read it back."""
+    path = f"{new_run_dir(spark, 'quarantine_scan')}/quarantine"
+    normalize.rejected_from(normalize.derive(_polls(spark, folder)), normalize.QUARANTINED).write.parquet(path)
+    return spark.read.schema(normalize.QUARANTINE_SCHEMA).parquet(path).select(
+        "cycle_at", "observed_wallet", "pos", "fetched_at", "reject_reason", "raw")
 
 
 def run_normalize_transactions(spark, folder):
@@ -383,6 +418,27 @@ def run_rebuild_from_archive(spark, folder):
     return tables.read_current(spark, path, schemas.TRANSACTIONS)
 
 
+def run_archive_reconciliation(spark, folder):
+    return reconcile.archive_reconciliation(normalize.load_projection(_polls(spark, folder)), _t(spark, folder, "transactions"))
+
+
+def run_poll_coverage(spark, folder):
+    first = explorer.first_pages(_t(spark, folder, "explorer_pages"), _t(spark, folder, "watchlist"))
+    return reconcile.poll_coverage(first, normalize.load_projection(explorer.page_elements(first)),
+                                   _t(spark, folder, "transactions"))
+
+
+def run_archive_entry_report(spark, folder):
+    return archive.archive_entry_report(_t(spark, folder, "archive_entries"))
+
+
+def run_etl_service(spark, folder, workspace=None):
+    """Every recorded polling cycle in turn, on the standing tables of one workspace."""
+    return cycles.etl_service(spark, _t(spark, folder, "explorer_pages"), _t(spark, folder, "watchlist"),
+                              _t(spark, folder, "transactions"), _t(spark, folder, "alert_rules_log"),
+                              workspace or new_run_dir(spark, "etl_service_run"))
+
+
 def run_etl_cycle(spark, folder, cycle_at=None, workspace=None):
     """One polling cycle; by default the latest recorded cycle."""
     pages = _t(spark, folder, "explorer_pages")

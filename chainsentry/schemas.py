@@ -39,6 +39,12 @@ EXPLORER_PAGES = _schema(
     ("body", StringType()),
 )
 
+ARCHIVE_ENTRIES = _schema(
+    ("entry_id", LongType()),
+    ("entry_name", StringType()),
+    ("content", StringType()),
+)
+
 WATCHLIST = _schema(
     ("wallet", StringType()),
     ("label", StringType()),
@@ -122,6 +128,22 @@ ALERT_EXPORT = _schema(
     ("TIMESTAMP", StringType()),
 )
 
+CYCLE_REPORT = _schema(
+    ("cycle_at", TimestampType()),
+    ("stopped_at", StringType()),
+    ("merged_keys", LongType()),
+    ("inserted_rows", LongType()),
+    ("fact_rows", LongType()),
+)
+
+DASHBOARD = _schema(
+    ("result_set", StringType()),
+    ("item", StringType()),
+    ("n_tx", LongType()),
+    ("amount", AMOUNT),
+    ("detail", StringType()),
+)
+
 STRUCTURED_RECORD = _schema(
     ("pos", IntegerType()),
     ("transaction_id", StringType()),
@@ -142,6 +164,7 @@ TABLES = {
     "alert_rules_log": ALERT_RULES_LOG,
     "run_history": RUN_HISTORY,
     "query_history": QUERY_HISTORY,
+    "archive_entries": ARCHIVE_ENTRIES,
 }
 
 __all__ = [

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainsentry.functions.jsonvals import jtype
+
 MAX_ATTEMPTS = 3
 PAGE_LIMIT = 50
 MAX_PAGES = 5
@@ -61,8 +63,7 @@ def page_outcomes(pages: DataFrame, watchlist: DataFrame) -> DataFrame:
     req = (pages.filter(F.col("attempt") <= MAX_ATTEMPTS)
            .withColumn("wallet", F.trim("wallet")).join(wallets, "wallet", "left_semi")
            .withColumn("_v", F.try_parse_json("body")))
-    ok = ((F.col("http_status") == 200) & F.col("_v").isNotNull()
-          & F.ltrim("body").startswith("{"))
+    ok = (F.col("http_status") == 200) & F.coalesce(jtype(F.col("_v")) == "OBJECT", F.lit(False))
     ok_attempt = F.when(ok, F.col("attempt"))
     chosen = F.struct(F.col("requested_at").alias("fetched_at"),
                       F.try_variant_get("_v", "$.data", "array<variant>").alias("elems"),

@@ -35,20 +35,20 @@ def _watchlist(spark, order):
 
 
 def test_cycle_stops_at_exhausted_wallet(spark):
-    polls, complete = cycles.cycle_batch(_pages(spark), _watchlist(spark, ["W1", "W2", "W3"]), T0)
-    assert not complete
+    polls, stopped_at = cycles.cycle_batch(_pages(spark), _watchlist(spark, ["W1", "W2", "W3"]), T0)
+    assert stopped_at == "W2"
     assert sorted(r["observed_wallet"] for r in polls.collect()) == ["W1"]
 
 
 def test_cycle_order_follows_the_watchlist(spark):
-    polls, complete = cycles.cycle_batch(_pages(spark), _watchlist(spark, ["W3", " W1", "W2"]), T0)
-    assert not complete
+    polls, stopped_at = cycles.cycle_batch(_pages(spark), _watchlist(spark, ["W3", " W1", "W2"]), T0)
+    assert stopped_at == "W2"
     assert sorted(r["observed_wallet"] for r in polls.collect()) == ["W1", "W3"]
 
 
 def test_complete_cycle_keeps_every_wallet(spark):
-    polls, complete = cycles.cycle_batch(_pages(spark), _watchlist(spark, ["W1", "W3"]), T0)
-    assert complete
+    polls, stopped_at = cycles.cycle_batch(_pages(spark), _watchlist(spark, ["W1", "W3"]), T0)
+    assert stopped_at is None
     assert sorted(r["observed_wallet"] for r in polls.collect()) == ["W1", "W3"]
 
 
@@ -74,7 +74,7 @@ def test_complete_cycle_writes_every_artifact(spark, sf001):
     assert any(n.startswith("alerts_") for n in exported)
 
 
-def test_standing_fact_table_rewrites_only_touched_days(spark):
+def test_versioned_fact_table_keeps_its_version_for_an_empty_batch(spark):
     from chainsentry.operators import merge
     path = tempfile.mkdtemp(prefix="facts-") + "/transactions"
     day = dt.timedelta(days=1)
@@ -83,10 +83,32 @@ def test_standing_fact_table_rewrites_only_touched_days(spark):
     batch = spark.createDataFrame([("b", T0, "S", "Q", "trx", None, "W1", None, T0, 0)],
                                   schemas.TRANSACTIONS.simpleString()[7:-1] + ",fetched_at:timestamp,pos:int")
     before = cycles.merge_facts(spark, path, facts, batch.limit(0))
-    files = set(before.inputFiles())
-    assert set(cycles.merge_facts(spark, path, facts, batch.limit(0)).inputFiles()) == files
-    after = cycles.merge_facts(spark, path, facts, batch)
-    want = merge.upsert_transactions(facts, batch)
-    assert sorted(map(str, after.collect())) == sorted(map(str, want.collect()))
-    assert len(files & set(after.inputFiles())) == 1
-    assert sorted(map(str, cycles.merge_facts(spark, path, facts, batch).collect())) == sorted(map(str, want.collect()))
+    assert cycles.merge_facts(spark, path, facts, batch.limit(0)).inputFiles() == before.inputFiles()
+    want = sorted(map(str, merge.upsert_transactions(facts, batch).collect()))
+    for _ in range(2):  # the second merge changes nothing
+        assert sorted(map(str, cycles.merge_facts(spark, path, facts, batch).collect())) == want
+
+
+def test_service_goes_on_after_a_stopped_cycle_and_after_a_stop(spark, monkeypatch):
+    later = T0 + dt.timedelta(hours=4)
+    pages = _pages(spark).union(spark.createDataFrame(
+        [(20 + i, later, w, 0, 50, 1, later, 200, _body(h)) for i, (w, h) in enumerate([("W1", "a"), ("W2", "b"), ("W3", "c")])],
+        schemas.EXPLORER_PAGES))
+    facts = spark.createDataFrame([("z", T0, "S", "R", "trx", None, "W1", None)] * 2, schemas.TRANSACTIONS)
+    log = spark.createDataFrame([], schemas.ALERT_RULES_LOG)
+    work, watch = tempfile.mkdtemp(prefix="service-"), _watchlist(spark, ["W1", "W2", "W3"])
+    merged = cycles.StandingFacts.merge
+
+    def stop(self, polls, name):
+        merged(self, polls, name)
+        if "T16" in name:
+            monkeypatch.undo()
+            raise RuntimeError("stopped by the test")
+    monkeypatch.setattr(cycles.StandingFacts, "merge", stop)
+    try:
+        cycles.etl_service(spark, pages, watch, facts, log, work)
+    except RuntimeError:
+        pass
+    report = cycles.etl_service(spark, pages, watch, facts, log, work).orderBy("cycle_at").collect()
+    assert [tuple(r)[1:] for r in report] == [("W2", 1, 1, 3), (None, 3, 2, 5)]
+    assert spark.read.option("recursiveFileLookup", "true").text(f"{work}/raw_archive").count() == 4
