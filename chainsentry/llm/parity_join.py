@@ -47,6 +47,8 @@ LINK_ROWS = 500
 
 #: Documents per task that looks for shared keys.
 DOCS_PER_OWNER = 4_000
+#: Documents whose keys are sent together.
+DOCS_AT_ONCE = 4_000
 
 #: ``bits`` is a document's sketch; ``coarse`` is the one sent for each shared key,
 #: of half the size if that is more than this many 64-bit words.
@@ -129,7 +131,7 @@ def _sketches(width: int, threshold: Fraction, owners: int):
     shift = np.uint64(64 - owners.bit_length() + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(start, DOCS_AT_ONCE) for whole in batches for start in range(0, len(whole), DOCS_AT_ONCE)):
             sizes, sigs, bits, coarse, needs, keys = [], [], [], [], [], {}
             for _, members in shingle_sets(batch.column(1), width):
                 sizes.append(len(members))

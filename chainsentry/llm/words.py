@@ -17,7 +17,7 @@ import pyarrow as pa
 
 #: Texts are scanned in slices of about this many bytes; the scan needs some 40
 #: bytes of memory for each.  A longer text is a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -84,13 +84,13 @@ class Words:
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Byte offsets of each text and the bytes they point into."""
+    """Byte offsets of each text and the bytes they point into, without a copy unless there are nulls."""
     if column.null_count:
         column = column.fill_null("")
-    column = column.cast(pa.large_string())
+    wide = pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type)
     _, offsets, data = column.buffers()
-    bounds = np.frombuffer(offsets, dtype=np.int64)[column.offset:column.offset + len(column) + 1]
-    return bounds, np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
+    bounds = np.frombuffer(offsets, dtype=np.int64 if wide else np.int32)[column.offset:column.offset + len(column) + 1]
+    return bounds.astype(np.int64), np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
 
 
 def scan(column: pa.Array, slice_bytes: int = SLICE_BYTES, alphabet: Alphabet = FOLDED) -> Iterator[Words]:
