@@ -350,11 +350,10 @@ def run_scale_amount(spark, folder):
 
 def run_validate_transactions(spark, folder):
     """Each element with its reject reason; rejected ones are also written to a quarantine."""
-    work = new_run_dir(spark, "validate_transactions")
-    derived = normalize.derive(_polls(spark, folder)).select(*normalize.QUARANTINED, "reject_reason")
-    derived.write.parquet(f"{work}/checked")
-    checked = spark.read.schema(normalize.QUARANTINE_SCHEMA).parquet(f"{work}/checked")
-    checked.filter("reject_reason is not null").write.parquet(f"{work}/quarantine")
+    path = new_run_dir(spark, "validate_transactions")  # the elements are parsed once, for both results
+    normalize.derive(_polls(spark, folder)).select(*normalize.QUARANTINED, "reject_reason").write.parquet(path)
+    checked = spark.read.schema(normalize.QUARANTINE_SCHEMA).parquet(path)
+    checked.filter("reject_reason is not null").write.parquet(new_run_dir(spark, "quarantine"))
     return checked.select("cycle_at", "observed_wallet", "pos", "fetched_at", "reject_reason")
 
 
