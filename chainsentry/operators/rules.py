@@ -50,7 +50,7 @@ DAY_US = 86_400_000_000
 
 # Differences of two DECIMAL(38,8) running sums would be typed DECIMAL(39,8)
 # and rounded to 6 places; as DECIMAL(37,8) operands they stay exact.
-_DIFF = DecimalType(37, 8)
+SUMMAND = DecimalType(37, 8)
 
 
 def thresholds_table(spark: SparkSession, rows=None) -> DataFrame:
@@ -67,7 +67,7 @@ def family_rules(rules: DataFrame) -> DataFrame:
             .filter(F.col("family").isNotNull() & F.col("period_days").isNotNull()))
 
 
-def _rule_groups(rules: DataFrame) -> DataFrame:
+def rule_groups(rules: DataFrame) -> DataFrame:
     """Distinct family rules; ``copies`` says how often each stands in the table.
 
     Identical rule rows are one group to which every row adds its pairs, so the
@@ -81,7 +81,7 @@ _PAIR_SCHEMA = ("tx_id string, observed_wallet string, timestamp_utc timestamp,
                 "amount decimal(38,8), rule_name string, period_days int, threshold double, "
                 "family string")
 _ALERT_FAMILY_SCHEMA = ("rule_name string, wallet string, period string, metric_value double, "
-                        "threshold double, status string, family string")
+                        "threshold double, status string, family string, rule_value double")
 _TIMED_ALERT_SCHEMA = ("evaluated_at timestamp, rule_name string, wallet string, period string, "
                        "metric_value double, threshold double, status string")
 
@@ -95,11 +95,11 @@ def _small(df: DataFrame, bound: int) -> bool:
     return df.limit(bound + 1).count() <= bound
 
 
-def _maybe_broadcast(df: DataFrame, bound: int = MAX_BROADCAST_RULES) -> DataFrame:
+def broadcast_if_small(df: DataFrame, bound: int = MAX_BROADCAST_RULES) -> DataFrame:
     return F.broadcast(df) if _small(df, bound) else df
 
 
-def _all_periods(rules_f: DataFrame) -> list[int]:
+def all_periods(rules_f: DataFrame) -> list[int]:
     """Sorted distinct periods of the rules, a hand-kept control table."""
     return sorted(r[0] for r in rules_f.select("period_days").distinct().collect())
 
@@ -154,14 +154,17 @@ def rule_window_join(tx: DataFrame, rules: DataFrame, as_of) -> DataFrame:
 
 
 def _alerts_from_groups(groups: DataFrame) -> DataFrame:
-    """Alert rows from (wallet, rule, n, s) groups: strict breaches only."""
-    metric = F.col("copies") * F.when(F.col("family") == "count", F.col("n").cast("double")).otherwise(
-        F.col("s").cast("double"))
-    return (groups.withColumn("metric_value", metric)
+    """Alert rows from (wallet, rule, n, s) groups: strict breaches only.
+
+    ``rule_value`` is what one row of the rule measures, however often it is repeated.
+    """
+    measured = F.when(F.col("family") == "count", F.col("n").cast("double")).otherwise(F.col("s").cast("double"))
+    return (groups.withColumn("rule_value", measured)
+            .withColumn("metric_value", F.col("copies") * F.col("rule_value"))
             .filter((F.col("n") > 0) & (F.col("metric_value") > F.col("threshold")))
             .select("rule_name", F.col("observed_wallet").alias("wallet"),
                     F.concat(F.col("period_days").cast("string"), F.lit(" days")).alias("period"),
-                    "metric_value", "threshold", F.lit("ALERT").alias("status"), "family"))
+                    "metric_value", "threshold", F.lit("ALERT").alias("status"), "family", "rule_value"))
 
 
 def rule_alerts(tx: DataFrame, rules: DataFrame, as_of) -> DataFrame:
@@ -171,7 +174,7 @@ def rule_alerts(tx: DataFrame, rules: DataFrame, as_of) -> DataFrame:
     a NULL sum and never breaches a volume rule; a NULL threshold never
     breaches.
     """
-    rules_f = _rule_groups(rules)
+    rules_f = rule_groups(rules)
     periods = _distinct_periods(rules_f, MAX_PERIOD_COLUMNS)
     if periods is None:
         return _rule_alerts_by_day_buckets(tx, rules_f, as_of)
@@ -190,7 +193,7 @@ def rule_alerts(tx: DataFrame, rules: DataFrame, as_of) -> DataFrame:
                                      F.col(f"s{i}").alias("s"))
                             for i, p in enumerate(periods)])).alias("g")
     ).select("observed_wallet", "g.*")
-    groups = per_period.join(_maybe_broadcast(rules_f), "period_days")
+    groups = per_period.join(broadcast_if_small(rules_f), "period_days")
     return _alerts_from_groups(groups)
 
 
@@ -258,8 +261,8 @@ def rule_alerts_over_time(tx: DataFrame, rules: DataFrame, start, end,
     base_us = int(times[0].timestamp() * 1_000_000)
     n_times = len(times)
 
-    rules_f = _rule_groups(rules)
-    periods = _all_periods(rules_f)
+    rules_f = rule_groups(rules)
+    periods = all_periods(rules_f)
     out_cols = ["evaluated_at"] + schemas.ALERT_COLUMNS
     usable = [p for p in periods if p >= 0]
     if not usable:
@@ -303,8 +306,8 @@ def rule_alerts_over_time(tx: DataFrame, rules: DataFrame, start, end,
               .select("observed_wallet", "i", F.col("p").alias("period_days"),
                       (F.col("un") - F.col("cn")).alias("n"),
                       F.when(F.col("una") - F.col("cna") > 0,
-                             F.col("us").cast(_DIFF) - F.col("cs").cast(_DIFF)).alias("s"))
-              .join(_maybe_broadcast(rules_f), "period_days"))
+                             F.col("us").cast(SUMMAND) - F.col("cs").cast(SUMMAND)).alias("s"))
+              .join(broadcast_if_small(rules_f), "period_days"))
     at = F.timestamp_micros(F.lit(base_us) + F.col("i").cast("long") * F.lit(step_us))
     return _alerts_with_time(groups.withColumn("evaluated_at", at)).select(*out_cols)
 
@@ -326,9 +329,9 @@ def rule_alerts_at_times(tx: DataFrame, rules: DataFrame, times, step: timedelta
     per_day = DAY_US // step_us
     base_us = int(times[0].timestamp() * 1_000_000)
     index = [round((int(t.timestamp() * 1_000_000) - base_us) / step_us) for t in times]
-    rules_f = _rule_groups(rules)
+    rules_f = rule_groups(rules)
     if periods is None:
-        periods = _all_periods(rules_f)
+        periods = all_periods(rules_f)
     if not periods:
         return _empty(tx, _TIMED_ALERT_SCHEMA)
     longest = max(periods)
@@ -357,13 +360,13 @@ def rule_alerts_at_times(tx: DataFrame, rules: DataFrame, times, step: timedelta
     whole = Window.partitionBy("observed_wallet")
     readings = (both.select("observed_wallet", "i", "p",
                             (F.sum("n").over(whole) - F.sum("n").over(run)).alias("n"),
-                            (F.coalesce(F.sum("s").over(whole), F.lit(0)).cast(_DIFF)
-                             - F.coalesce(F.sum("s").over(run), F.lit(0)).cast(_DIFF)).alias("_s"),
+                            (F.coalesce(F.sum("s").over(whole), F.lit(0)).cast(SUMMAND)
+                             - F.coalesce(F.sum("s").over(run), F.lit(0)).cast(SUMMAND)).alias("_s"),
                             (F.sum("na").over(whole) - F.sum("na").over(run)).alias("_na"))
                 .filter(F.col("i").isNotNull())
                 .select("observed_wallet", "i", F.col("p").alias("period_days"), "n",
                         F.when(F.col("_na") > 0, F.col("_s")).alias("s")))
-    groups = readings.join(_maybe_broadcast(rules_f), "period_days")
+    groups = readings.join(broadcast_if_small(rules_f), "period_days")
     at = F.timestamp_micros(F.lit(base_us) + F.col("i").cast("long") * F.lit(step_us))
     return _alerts_with_time(groups.withColumn("evaluated_at", at)).select(
         "evaluated_at", *schemas.ALERT_COLUMNS)

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from chainsentry import schemas
 from chainsentry.functions.timeops import cutoff, key_text, ts_lit
 from chainsentry.operators import (
-    anomalies, episodes, flows, merge, metrics, normalize, reconcile, reports, rules, runlog, tracing, window,
+    anomalies, breaches, episodes, flows, merge, metrics, normalize, reconcile, reports, rules, runlog, settlement, tracing,
+    watch, window,
 )
 from chainsentry.plans import alerting, cycles
 from chainsentry.session import ensure_utc, new_run_dir
@@ -166,6 +167,18 @@ def run_backfill_rule_alerts(spark, folder, start=RULES_BACKFILL[0], end=RULES_B
     return stored
 
 
+def run_threshold_change(spark, folder, as_of=AS_OF, new_rules=None):
+    """Write the thresholds table anew, by default with the seeded rules, and compare the alerts."""
+    path = f"{new_run_dir(spark, 'threshold_change')}/alert_thresholds"
+    tables.write_version(rules.thresholds_table(spark, new_rules), path)
+    return breaches.threshold_change(_t(spark, folder, "transactions"), _t(spark, folder, "alert_thresholds"),
+                                     tables.read_current(spark, path, schemas.ALERT_THRESHOLDS), as_of)
+
+
+def run_breach_periods(spark, folder, as_of=AS_OF):
+    return breaches.breach_periods(_t(spark, folder, "transactions"), _t(spark, folder, "alert_thresholds"), as_of)
+
+
 # ---- anomalies ------------------------------------------------------------------
 
 def run_wallet_amount_stats(spark, folder, as_of=AS_OF):
@@ -247,6 +260,19 @@ def run_trace_flagged_funds(spark, folder, as_of=AS_OF):
     return tracing.trace_funds(spark, tx, tracing.flagged_arrivals(tx, as_of), new_run_dir(spark, "trace_flagged_funds"))
 
 
+def run_watchlist_candidates(spark, folder):
+    return watch.watchlist_candidates(_t(spark, folder, "transactions"),
+                                      explorer.watched_wallets(_t(spark, folder, "watchlist")))
+
+
+def run_wallet_watch_report(spark, folder, as_of=AS_OF):
+    tx, watchlist = _t(spark, folder, "transactions"), _t(spark, folder, "watchlist")
+    return watch.wallet_watch_report(
+        explorer.watched_wallets(watchlist), explorer.first_pages(_t(spark, folder, "explorer_pages"), watchlist), tx,
+        run_check_wallet_rules(spark, folder, as_of), anomalies.detect_anomalies(tx, as_of),
+        run_trace_flagged_funds(spark, folder, as_of))
+
+
 def run_token_flow_history(spark, folder):
     return flows.token_flow_history(_t(spark, folder, "transactions"))
 
@@ -421,6 +447,14 @@ def run_archive_reconciliation(spark, folder):
     return reconcile.archive_reconciliation(normalize.load_projection(_polls(spark, folder)), _t(spark, folder, "transactions"))
 
 
+def run_settlement_status(spark, folder):
+    return settlement.settlement_status(normalize.load_projection(_polls(spark, folder)))
+
+
+def run_token_beneficiaries(spark, folder):
+    return settlement.token_beneficiaries(normalize.load_projection(_polls(spark, folder)))
+
+
 def run_poll_coverage(spark, folder):
     first = explorer.first_pages(_t(spark, folder, "explorer_pages"), _t(spark, folder, "watchlist"))
     return reconcile.poll_coverage(first, normalize.load_projection(explorer.page_elements(first)),
