@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from chainsentry.llm.selection import RANK_BITS, crossings
 from chainsentry.llm.store import Workspace
 
-#: Copies of one text stay together unless they weigh more than this share of a shard.
-GROUP_SHARE = 0.05
+#: Copies of one text stay together unless one half of a node would then miss its
+#: size by more than this share of a shard.
+TOLERANCE = 0.03
 #: Rows that are numbered in one task.
 SLOT_ROWS = 5_000
 
@@ -37,7 +38,14 @@ def _points(docs: DataFrame) -> DataFrame:
         part("lang").alias("language"),
         # Markup, tables and prose differ in how many bytes a character needs.
         (F.length(text) / size).alias("kind"),
-        F.xxhash64("doc_id").alias("spread"))
+        F.xxhash64("doc_id").alias("spread"), F.xxhash64(text).alias("digest"))
+
+
+def _copies_in_one_place(points: DataFrame) -> DataFrame:
+    """Give copies of a text that are marked with several languages the first of these."""
+    mixed = (points.groupBy("digest").agg(F.min("language").alias("first"), F.max("language").alias("last"))
+             .filter("first < last").drop("last"))
+    return points.join(mixed, "digest", "left").withColumn("language", F.coalesce("first", "language")).drop("first", "digest")
 
 
 def kd_shards(spark: SparkSession, docs: DataFrame, shards: int | None = None,
@@ -47,12 +55,12 @@ def kd_shards(spark: SparkSession, docs: DataFrame, shards: int | None = None,
     Give the number of ``shards`` or the ``target_bytes`` of one.  Returns
     doc_id, size (UTF-8 bytes plus one), text_crc32, shard and slot, which
     numbers the rows of a shard from 0 without gaps.  Shards are near equal in
-    size.  Equal texts of one language stay together unless they alone weigh a
-    good part of a shard.  Null texts count as empty; missing metadata is a
+    size.  Equal texts stay together, whatever their language, unless the shards'
+    sizes don't allow it.  Repeated rows count as often as they occur.  Null texts count as empty; missing metadata is a
     value of its own; an empty table has no shards.
     """
     work = Workspace(spark, "kd-shards")
-    points = work.save(_points(docs), "points")
+    points = work.save(_copies_in_one_place(work.save(_points(docs), "texts")), "points")
     total = points.agg(F.sum("size")).first()[0] or 0
     shards = shards or max(1, ceil(total / (target_bytes or 1 << 30)))
     leaf = total / shards
@@ -83,7 +91,8 @@ def _split(rows: DataFrame, nodes: dict[int, tuple[int, int]], leaf: float) -> D
     ranked = inside.select("node", rank.alias("rank"), F.col("size").alias("weight"), "spread")
     cuts = crossings(ranked.drop("spread"), targets)
 
-    heavy = {n: c for n, c in cuts.items() if c.weight > GROUP_SHARE * leaf}
+    heavy = {n: c for n, c in cuts.items() 
+             if min(targets[n] - c.before, c.before + c.weight - targets[n]) > TOLERANCE * leaf}
     inner = {}
     if heavy:
         at = F.coalesce(*[F.when(F.col("node") == n, F.lit(c.rank)) for n, c in heavy.items()])

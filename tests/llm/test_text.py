@@ -157,6 +157,25 @@ def test_secrets_match_the_patterns(spark):
     assert not any("random" in r.spans for r in got if r.doc_id == 202)
 
 
+def test_a_text_full_of_matches_takes_time_by_its_length(spark):
+    part = "é token=abcdefgh1 x "  # a made-up credential
+    rows = [(1, part * 40_000), (2, "z" * 300_000 + " " + "-" * 50_000)]
+    got = {r.doc_id: r for r in find_secrets(spark, documents(spark, rows)).collect()}
+    assert (got[1].n_assign, got[2].n_assign) == (40_000, 0)
+    assert got[1].spans.split(",")[-1].startswith(f"assign:{len(part) * 39_999 + 2}:")
+
+
+def test_short_random_strings_are_found_among_words(spark):
+    draw = random.Random(3)
+    key = lambda n: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(n))
+    lone = {i: key(14) for i in range(1000, 1012)}  # made-up passwords
+    rows = [(i, f"{prose(i, 8)} undocumented-{prose(i, 1)} password={key(12 + i % 20)} internationally") for i in range(900)]
+    rows += [(i, f"the {k} responsibilities of administrators") for i, k in lone.items()]
+    got = {r.doc_id: r for r in find_secrets(spark, documents(spark, rows)).collect()}
+    assert sum(f"random:4:18" in got[i].spans for i in lone) >= 9
+    assert sum(got[i].n_random for i in range(900)) < 45
+
+
 def test_conversations_can_be_read_back(spark):
     texts = ["</s>", "<\\/s>", "[INST] ok [/INST]", "a<s>b\\", "<<SYS>>x<</SYS>>", "", None, "\n<s>\\\\/s>", "<</s>"]  # made-up turns
     rows = [(c, t, "assistant" if t % 2 else "user", texts[(c * 3 + t) % len(texts)]) for c in range(12) for t in range(4)]
@@ -198,6 +217,10 @@ def test_shards_are_even_and_gapless(spark):
         assert sorted(part.slot) == list(range(len(part)))
     sizes = got.groupby("shard")["size"].sum()
     assert len(sizes) == 8 and sizes.max() < 1.1 * sizes.mean()
+    copies = [(i, prose(i // 6, 40), "abc"[i % 3]) for i in range(6000)]  # six copies of each text, in three languages
+    copies = spark.createDataFrame([*copies, (None, None, None), (None, "x", "a")], "doc_id long, text string, lang string")
+    apart = kd_shards(spark, copies, 8).groupBy("text_crc32").agg(F.countDistinct("shard").alias("n"))
+    assert apart.filter("n > 1").count() == 0
     hot = kd_shards(spark, documents(spark, [(i, "the same text") for i in range(900)]), 3).groupBy("shard").count().collect()
     assert sorted(r["count"] for r in hot) == pytest.approx([300] * 3, abs=40)
     assert kd_shards(spark, documents(spark, []), 8).count() == 0
