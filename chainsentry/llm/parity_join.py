@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -72,36 +73,38 @@ def cuts(band: int, threshold: Fraction) -> tuple[int, int]:
     return budget + 1 + spare, spare
 
 
-def segment_keys(members: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Keys of the sketch segments under which a set looks for partners.
+#: The lowest bits of a key tell its band, modulo this number, or that it is a shingle.
+SIDES = 7
 
-    The set meets partners of its own band there, and larger partners of the
-    next band if its size allows any.  The lowest bit tells the two apart.  Sets too
-    small to have a partner but an equal one get no key.
-    """
-    n, out = len(members), []
-    own = band_of(n)
-    for band in (own, own + 1):
-        if band > own and n < threshold * Fraction(BAND_RATIO ** band).limit_denominator(10**6) - 1:
-            continue
-        segments, spare = cuts(band, threshold)
-        if segments == 1:
-            continue
-        place = (mix(members) % np.uint64(segments)).astype(np.int64)
-        order = np.argsort(place, kind="stable")
-        sizes = np.bincount(place, minlength=segments)
-        full = np.flatnonzero(sizes)
-        folded = np.zeros(segments, dtype=np.uint64)
-        folded[full] = np.bitwise_xor.reduceat(members[order], (np.cumsum(sizes) - sizes)[full])
-        keys = mix(folded ^ mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 40)))
-        out.append(keys & ~np.uint64(1) | np.uint64(band & 1))
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
+def partner_keys(members: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, list[int]]:
+    """Keys under which a set looks for partners, and how many a set with a partner shares at least.
 
-def keys_needed(n: int, threshold: Fraction) -> list[int]:
-    """Shared keys that a set of ``n`` has if it has a partner, for keys with lowest bit 0 and 1."""
-    bands = sorted((band_of(n), band_of(n) + 1), key=lambda band: band & 1)
-    return [cuts(band, threshold)[1] + 1 for band in bands]
+    The set meets partners of its own band and larger ones in each band that they may
+    belong to.  The second result has a number for each band modulo SIDES, and one for
+    shingles.  Empty segments give no key, as unrelated sets would share them.  Where a set has so
+    many that it may agree with a partner in nothing else, it also looks under its
+    smallest shingles: as both miss few of the other's, the smallest that they share is
+    among these.  Sets too small to have a partner but an equal one get no key.
+    """
+    n, out, thin, needs = len(members), [], False, [1] * (SIDES + 1)
+    band = band_of(n)
+    while band == band_of(n) or n >= threshold * Fraction(BAND_RATIO ** band).limit_denominator(10**6) - 1:
+        segments, spare = cuts(band, threshold)
+        if segments > 1:
+            place = (mix(members) % np.uint64(segments)).astype(np.int64)
+            order = np.argsort(place, kind="stable")
+            sizes = np.bincount(place, minlength=segments)
+            full = np.flatnonzero(sizes)
+            folded = np.bitwise_xor.reduceat(members[order], (np.cumsum(sizes) - sizes)[full])
+            keys = mix(folded ^ mix(full.astype(np.uint64) + np.uint64(band << 40)))
+            out.append(keys & ~np.uint64(SIDES) | np.uint64(band % SIDES))
+            needs[band % SIDES] = max(1, spare + 1 - (segments - len(full)))
+            thin |= segments - len(full) > spare
+        band += 1
+    if thin:
+        out.append(mix(members[:n - ceil(threshold * n) + 1]) | np.uint64(SIDES))
+    return np.concatenate(out) if out else np.zeros(0, np.uint64), needs
 
 
 def parity_sketch(members: np.ndarray) -> np.ndarray:
@@ -132,7 +135,7 @@ def _sketches(width: int, threshold: Fraction, owners: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(start, DOCS_AT_ONCE) for whole in batches for start in range(0, len(whole), DOCS_AT_ONCE)):
-            sizes, sigs, bits, coarse, needs, keys = [], [], [], [], [], {}
+            sizes, sigs, bits, coarse, needs, keys, needed = [], [], [], [], [], {}, {}
             for _, members in shingle_sets(batch.column(1), width):
                 sizes.append(len(members))
                 sigs.append(signature(members) if len(members) else None)
@@ -140,9 +143,9 @@ def _sketches(width: int, threshold: Fraction, owners: int):
                 bits.append(sketch.tobytes() if len(members) else None)
                 half = len(sketch) // 2 if len(sketch) > COARSE_WORDS else len(sketch)
                 coarse.append(_fold(sketch, half).tobytes() if len(members) else None)
-                needs.append(keys_needed(len(members), threshold) if len(members) else None)
                 if len(members) and sigs[-1] not in keys:  # copies say nothing new
-                    keys[sigs[-1]] = segment_keys(members, threshold)
+                    keys[sigs[-1]], needed[sigs[-1]] = partner_keys(members, threshold)
+                needs.append(needed.get(sigs[-1]))
             nothing = [None] * len(sizes)
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(
                 (sizes, sigs, bits, coarse, needs, nothing, nothing, nothing, nothing), _SKETCH_TYPES[1:]))], names=_SKETCH_NAMES)
@@ -251,7 +254,7 @@ class _Links:
 
 def _enough_shared(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """Leave out sets that share too few keys to have a partner, then keys left with one set."""
-    side = F.col("key").bitwiseAND(1)
+    side = F.col("key").bitwiseAND(SIDES)
     counts = rows.groupBy("sig", side.alias("side")).agg(F.count("*").alias("n"))
     rich = (counts.join(nodes.select("sig", "needs"), "sig")
             .filter(F.col("n") >= F.get("needs", F.col("side"))).select("sig", "side"))
@@ -394,7 +397,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5,
 
     ``docs`` has ``doc_id`` and ``text``.  Two documents are linked when the
     Jaccard similarity of their sets of ``width``-word shingles is at least
-    ``threshold`` (a decimal number as text, compared exactly).  Returns doc_id,
+    ``threshold`` (a decimal number of at least 0.2 as text, compared exactly).  Returns doc_id,
     n_shingles (size of the set), component_id, the smallest doc_id that links
     lead to, and with ``count_links`` n_links, the number of other rows that the
     document is linked to, copies included.  Texts that are null or hold no word have an empty set and
@@ -409,6 +412,8 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5,
     sets of a component with each other.
     """
     limit, work = Fraction(threshold), Workspace(spark, "similar-documents")
+    if not Fraction(1, 5) <= limit <= 1:
+        raise ValueError("the threshold must lie between 0.2 and 1")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     owners = 1 << (docs.count() // DOCS_PER_OWNER).bit_length()
     cut = work.save(docs.mapInArrow(_sketches(width, limit, owners), SKETCH_SCHEMA), "sketches")

@@ -30,8 +30,8 @@ HELD_BACK = 4
 #: A document weighs as much as one of this many n-grams, however long it is:
 #: the odds of a long text would otherwise drown the noise entirely.
 EFFECTIVE_LENGTH = 200
-#: Buckets pulled towards even odds by this many pseudo-counts.
-SMOOTHING = 1.0
+#: The target model starts from this many n-grams that are distributed as in all documents.
+PRIOR = BUCKETS
 #: Noise-free cuts are tried at steps of this many units of log weight.
 _STEP = 0.5
 
@@ -108,12 +108,11 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_labels: int
     sample = sample[(sample.quality == 0) | held]
     model = (docs.mapInArrow(_counts(good), "bucket long, raw long, target long")
              .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
-    raw, target = np.full(BUCKETS, SMOOTHING), np.full(BUCKETS, SMOOTHING)
+    raw, target = np.ones(BUCKETS), np.zeros(BUCKETS)
     raw[model.bucket] += model.raw
     target[model.bucket] += model.target
-    # Both models share their smoothing mass, so a bucket seen in neither is neutral.
-    share = target.sum() / raw.sum()
-    ratios = np.log((target + raw * share) / (2 * raw * share)) if len(good) else np.zeros(BUCKETS)
+    share = raw / raw.sum()
+    ratios = np.log((target + PRIOR * share) / (target.sum() + PRIOR) / share)
     sampler = Sampler(ratios)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from fractions import Fraction
+
+import numpy as np
+import pytest
 
 from chainsentry.llm import parity_join
 from chainsentry.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -73,11 +78,30 @@ def test_components_match_comparing_all_pairs(spark):
         for copy in range(1, 9):
             rows.append((base * 100 + copy, edited(text, copy, max(1, (base * copy) // 16))))
             text = rows[-1][1] if copy % 3 == 0 else text
-    for width, threshold, percent in ((3, "0.9", 90), (5, "0.8", 80)):
+    for width, threshold, percent in ((3, "0.9", 90), (5, "0.8", 80), (2, "0.5", 50)):
         got = similar_documents(spark, documents(spark, rows), width, threshold).collect()
         assert sorted(map(tuple, got)) == _components(rows, width, percent)
 
 
+@pytest.mark.parametrize("percent", [50, 70, 90])
+def test_no_link_between_short_texts_is_lost(spark, percent):
+    draw = random.Random(percent)
+    rows = [(i, " ".join(draw.sample("abcdefghijklmnopqrstuvwxyz"[:26 - i % 9], 3 + i % 15))) for i in range(300)]
+    for i in range(300, 420):
+        words = rows[i - 300][1].split(" ")
+        rows.append((i, " ".join(draw.choice([words[:-1], words[1:], [*words, "new"], [*words, "one", "two", "more"]]))))
+    got = similar_documents(spark, documents(spark, rows), 1, f"0.{percent // 10}").collect()
+    assert sorted(map(tuple, got)) == _components(rows, 1, percent)
+
+
+def test_unrelated_sets_share_no_keys():
+    draw, seen = np.random.default_rng(1), Counter()
+    for _ in range(3000):
+        members = np.unique(draw.integers(0, 2**63, 40).astype(np.uint64))
+        seen.update(parity_join.partner_keys(members, Fraction("0.8"))[0].tolist())
+    assert max(seen.values()) == 1
+
+
 def test_links_within_a_group_are_all_counted(spark, monkeypatch):
     monkeypatch.setattr(parity_join, "LINK_ROWS", 4)  # so that the group is dealt out in blocks
     text = prose(3, 200)
