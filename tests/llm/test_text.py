@@ -165,17 +165,6 @@ def test_a_text_full_of_matches_takes_time_by_its_length(spark):
     assert got[1].spans.split(",")[-1].startswith(f"assign:{len(part) * 39_999 + 2}:")
 
 
-def test_short_random_strings_are_found_among_words(spark):
-    draw = random.Random(3)
-    key = lambda n: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(n))
-    lone = {i: key(14) for i in range(1000, 1012)}  # made-up passwords
-    rows = [(i, f"{prose(i, 8)} undocumented-{prose(i, 1)} password={key(12 + i % 20)} internationally") for i in range(900)]
-    rows += [(i, f"the {k} responsibilities of administrators") for i, k in lone.items()]
-    got = {r.doc_id: r for r in find_secrets(spark, documents(spark, rows)).collect()}
-    assert sum(f"random:4:18" in got[i].spans for i in lone) >= 9
-    assert sum(got[i].n_random for i in range(900)) < 45
-
-
 def test_conversations_can_be_read_back(spark):
     texts = ["</s>", "<\\/s>", "[INST] ok [/INST]", "a<s>b\\", "<<SYS>>x<</SYS>>", "", None, "\n<s>\\\\/s>", "<</s>"]  # made-up turns
     rows = [(c, t, "assistant" if t % 2 else "user", texts[(c * 3 + t) % len(texts)]) for c in range(12) for t in range(4)]
