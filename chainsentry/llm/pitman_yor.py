@@ -1,20 +1,18 @@
 """Score texts with a hierarchical Pitman-Yor language model learnt from the corpus.
 
-Every context has a restaurant whose customers are the words seen after it.
-Restaurants share a parent: a table opened for a word in any of them sends one
-customer to the root restaurant, and a table opened there is a new word.  The
-number of tables is drawn by Gibbs sampling, several times, and the
-probabilities under the draws are averaged.
-
-A word's context is the last short word before it.  Short words are mostly
-function words, which tell the language and the phrase; they are hashed to a
-fixed number of restaurants.
-
-The corpus is cut into blocks of some megabytes of text.  A block sends each
-distinct word once, with counts, to the task that owns the word; that task adds
-up the blocks, seats the customers, and answers every block with what it needs
-to score its texts.  No task sees all words and no word has more than a few rows
-per block.
+Every word has a restaurant whose customers are the words seen right after it; the
+end of a text stands before its first word too.  Restaurants share a parent: a table
+opened for a word in any of them sends one customer to the root restaurant, and a
+table opened there is a new word.  The number of tables is drawn by Gibbs sampling,
+several times, and the probabilities under the draws are averaged.
+
+The corpus is cut into blocks of some megabytes of text.  A block sends each distinct
+pair of neighbours once, with its count, to the task that owns the first word's
+restaurant.  In each sweep the owners draw their tables anew; then the tables of
+each word are added up over all restaurants, which gives the root that the next sweep
+uses.  Last, the owners answer every block with what it needs to score its texts.
+The few restaurants with a large share of all customers are spread over the owners,
+and their totals added up; so no task sees all words or all of a frequent one.
 """
 
 from __future__ import annotations
@@ -23,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +29,14 @@ from chainsentry.llm.packing import pack, unpack
 from chainsentry.llm.store import Workspace
 from chainsentry.llm.words import Words, mix, scan
 
-#: Restaurants below the root; a word's key keeps its context in the lowest bits.
-CONTEXTS = 1 << 5
-_WORD = np.uint64(5)
-#: Longest word, in bytes, that counts as a context.
-SHORT_WORD = 3
+#: Bits of a word's name as a customer; two of ten million words share one with a chance of 1 to 100,000 for each.
+NAME_BITS = 40
+_NAME = np.uint64((1 << NAME_BITS) - 1)
+#: Restaurants with at least this share of all customers are spread over the owners, and maybe those with half of it.
+FREQUENT = 1 / 256
 #: Bytes of text in a block.
 BLOCK_BYTES = 8 << 20
-#: Documents per owner of words.
+#: Documents per owner of restaurants.
 DOCS_PER_OWNER = 16_000
 #: Discounts and strengths of the root and of the other restaurants.
 ROOT = (0.6, 1.0)
@@ -47,57 +46,154 @@ DRAWS, BURN_IN = 2, 2
 #: Tables for up to this many customers are drawn exactly; more are seated in growing groups.
 EXACT = 24
 
-_END = mix(np.array([7], dtype=np.uint64))[0]
+_END = mix(np.array([7], dtype=np.uint64))
+
+
+def _in_order(numbers: np.ndarray) -> bytes:
+    """Pack ascending numbers as their differences."""
+    return pack(np.diff(numbers, prepend=np.uint64(0)))
+
+
+def _from_order(data: pa.Scalar) -> np.ndarray:
+    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
 
 
-def _block(words: Words, train: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(distinct keys, training counts, key number of each token, tokens per text)."""
-    texts, n = len(words.counts), len(words.hashes)
-    place = np.arange(n)
-    short = np.maximum.accumulate(np.where(words.sizes <= SHORT_WORD, place, -1)) if n else place
-    # The context of token i is the last short word before i in the same text; ends come last.
-    before = np.append(-1, short)
-    tokens = np.insert(words.hashes, words.bounds[1:], _END)
-    at = np.insert(place, words.bounds[1:], words.bounds[1:])
-    owner = np.repeat(np.arange(texts), words.counts + 1)
-    last = before[at]
-    known = last >= words.bounds[:-1][owner]
-    context = np.where(known, 1 + (words.hashes[last] >> np.uint64(40)) % np.uint64(CONTEXTS - 1) if n else 0, 0)
-    keys = tokens & ~np.uint64(CONTEXTS - 1) | context.astype(np.uint64)
-    distinct, number = np.unique(keys, return_inverse=True)
-    counts = np.bincount(number[train[owner]], minlength=len(distinct))
-    return distinct, counts, number, words.counts + 1
+def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts as numbers of their distinct words, with the words that are frequent in each."""
+    for batch in batches:
+        train = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
+        ids, rows = batch.column(0), batch.column(3).to_numpy()
+        for words in scan(batch.column(1), BLOCK_BYTES):
+            part = slice(words.first, words.first + len(words.counts))
+            names, tokens = np.unique(np.append(np.insert(words.hashes, words.bounds[1:], _END), _END), return_inverse=True)
+            tokens = tokens[:-1]
+            times = np.bincount(tokens, minlength=len(names))
+            common = np.flatnonzero(times >= len(tokens) * FREQUENT / 4)
+            yield pa.RecordBatch.from_pylist([{
+                "block": int(rows[words.first]), "docs": ids[part].to_pylist(), "train": train[part].tolist(),
+                "lengths": (words.counts + 1).tolist(), "names": _in_order(names), "tokens": pack(tokens.astype(np.uint32)),
+                "common": names[common].view(np.int64).tolist(), "times": times[common].tolist()}], _BLOCKS)
 
 
-def _cut_blocks(owners: int):
-    """Blocks of texts, and their distinct words for each owner."""
-    shift = np.uint64(64 - int(owners).bit_length() + 1)
+_BLOCKS = pa.schema([("block", pa.int64()), ("docs", pa.list_(pa.int64())), ("train", pa.list_(pa.bool_())),
+                     ("lengths", pa.list_(pa.int64())), ("names", pa.binary()), ("tokens", pa.binary()),
+                     ("common", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))])
+_BLOCK_COLUMNS = ("block long, docs array<long>, train array<boolean>, lengths array<long>, names binary, tokens binary, "
+                  "common array<long>, times array<long>")
 
+
+class _Pairs:
+    """The distinct pairs of neighbours in a block, in the order of their owners."""
+
+    def __init__(self, names: pa.Scalar, tokens: pa.Scalar, frequent: np.ndarray, owners: int):
+        names, tokens = _from_order(names), unpack(tokens, np.uint32).astype(np.int64)
+        # A text's last token is the end, which so stands before the next text's first word.
+        before = np.append(np.searchsorted(names, _END), tokens[:-1])
+        distinct, number = np.unique(before * len(names) + tokens, return_inverse=True)
+        contexts, words = names[distinct // len(names)], names[distinct % len(names)]
+        shift = np.uint64(64 - owners.bit_length() + 1)
+        owner = (np.where(np.isin(contexts, frequent), mix(words), contexts) >> shift).astype(np.int64)
+        order = np.argsort(owner, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.contexts, self.words, self.of_token = contexts[order], words[order] & _NAME, place[number]
+        self.edges = np.searchsorted(owner[order], np.arange(owners + 1))
+
+
+def _ask(frequent: np.ndarray, owners: int):
+    """Send the pairs of each block, with their counts in training, to their owners."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            train = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
-            ids, names = batch.column(0), batch.column(3).to_numpy()
-            for words in scan(batch.column(1), BLOCK_BYTES):
-                size = len(words.counts)
-                part = slice(words.first, words.first + size)
-                keys, counts, number, lengths = _block(words, train[part])
-                block = int(names[words.first])
-                owner = (keys >> shift).astype(np.int64) if owners > 1 else np.zeros(len(keys), np.int64)
-                edges = np.searchsorted(owner, np.arange(owners + 1))
-                rows = [{"block": block, "owner": None, "docs": ids[part].to_pylist(), "train": train[part].tolist(),
-                         "lengths": lengths.tolist(), "tokens": pack(number.astype(np.uint32))}]
-                rows += [{"block": block, "owner": o, "keys": pack(np.diff(keys[a:b], prepend=np.uint64(0))),
-                          "counts": pack(counts[a:b].astype(np.uint32))}
-                         for o, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
-                yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
+            for block, names, tokens, train, lengths in zip(*batch.columns):
+                pairs = _Pairs(names, tokens, frequent, owners)
+                learnt = np.repeat(train.values.to_numpy(zero_copy_only=False).astype(bool), lengths.values.to_numpy())
+                counts = np.bincount(pairs.of_token[learnt], minlength=len(pairs.words)).astype(np.uint32)
+                yield pa.RecordBatch.from_pylist([
+                    {"owner": o, "block": block.as_py(), "contexts": _in_order(pairs.contexts[a:b]),
+                     "words": pack(pairs.words[a:b]), "counts": pack(counts[a:b])}
+                    for o, (a, b) in enumerate(zip(pairs.edges[:-1], pairs.edges[1:])) if b > a], _ASKED)
+    return run
+
+
+_ASKED = pa.schema([("owner", pa.int64()), ("block", pa.int64()), ("contexts", pa.binary()), ("words", pa.binary()),
+                    ("counts", pa.binary())])
+
+
+def _open(frequent: np.ndarray):
+    """Add up the counts of an owner's restaurants, and note which pairs each block asked for."""
+    def run(asked: pa.Table) -> pa.Table:
+        asked = asked.sort_by("block")
+        column = lambda name, read: [read(x) for x in asked.column(name)]
+        parts = column("words", lambda x: unpack(x, np.uint64))
+        contexts, context = np.unique(np.concatenate(column("contexts", _from_order)), return_inverse=True)
+        keys, number = np.unique(context.astype(np.uint64) << np.uint64(NAME_BITS) | np.concatenate(parts), return_inverse=True)
+        customers = np.bincount(number, np.concatenate(column("counts", lambda x: unpack(x, np.uint32))), len(keys))
+        context = (keys >> np.uint64(NAME_BITS)).astype(np.int64)
+        names, word = np.unique(keys & _NAME, return_inverse=True)
+        shared = np.where(np.isin(contexts, frequent), 1 + np.searchsorted(frequent, contexts), 0)
+        here = np.bincount(context, customers, len(contexts))
+        totals = [customers.sum(), np.count_nonzero(here[shared == 0]), *np.bincount(shared, here, len(frequent) + 1)[1:]]
+        return pa.Table.from_pylist([{
+            "owner": asked.column("owner")[0].as_py(), "shared": pack(shared.astype(np.uint32)),
+            "sizes": pack(np.bincount(context, minlength=len(contexts)).astype(np.uint32)), "names": _in_order(names),
+            "words": pack(word.astype(np.uint32)), "customers": pack(customers.astype(np.uint64)),
+            "blocks": asked.column("block").to_pylist(), "edges": np.cumsum([0, *map(len, parts)]).tolist(),
+            "asked": pack(number.astype(np.uint32)), "totals": [int(x) for x in totals]}], _SEATS)
+    return run
+
+
+_SEATS = pa.schema([("owner", pa.int64()), ("shared", pa.binary()), ("sizes", pa.binary()), ("names", pa.binary()),
+                    ("words", pa.binary()), ("customers", pa.binary()), ("blocks", pa.list_(pa.int64())),
+                    ("edges", pa.list_(pa.int64())), ("asked", pa.binary()), ("totals", pa.list_(pa.int64()))])
+_SEAT_COLUMNS = ("owner long, shared binary, sizes binary, names binary, words binary, customers binary, "
+                 "blocks array<long>, edges array<long>, asked binary, totals array<long>")
+
+
+class _Restaurants:
+    """An owner's restaurants: for each pair its context, its word and its customers."""
+
+    def __init__(self, seats: pa.Table):
+        column = lambda name, kind: unpack(seats.column(name)[0], kind).astype(np.int64)
+        self.owner, self.shared = seats.column("owner")[0].as_py(), column("shared", np.uint32)
+        self.context = np.repeat(np.arange(len(self.shared)), column("sizes", np.uint32))
+        self.word, self.customers = column("words", np.uint32), column("customers", np.uint64)
+
+    def per_context(self, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Sums of ``counts`` per restaurant; ``totals`` has those of the spread ones."""
+        here = np.bincount(self.context, counts, len(self.shared))
+        return np.where(self.shared > 0, np.append(0, totals)[self.shared], here)
+
+    def seating(self, told: pa.Table, draw: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tables of each pair after a sweep, and those of its word in all restaurants."""
+        told = told.filter(pc.equal(told.column("draw"), draw)).sort_by("part")
+        data = {p: [] for p in (True, False)}
+        for part, packed in zip(told.column("part").to_pylist(), told.column("data")):
+            data[part < 0].append(unpack(packed, np.uint64).astype(np.int64))
+        return data[True][0], np.concatenate(data[False])[self.word]
+
+
+def _share(parts: int):
+    """Send the tables that an owner's restaurants have for each word to the task that adds them up."""
+    def run(seats: pa.Table, tables: pa.Table) -> pa.Table:
+        names, word = _from_order(seats.column("names")[0]), unpack(seats.column("words")[0], np.uint32)
+        total = np.bincount(word, unpack(tables.column("data")[0], np.uint64), len(names)).astype(np.uint64)
+        part = names >> np.uint64(NAME_BITS - parts.bit_length() + 1)
+        edges = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+        return pa.Table.from_pylist([
+            {"part": p, "owner": seats.column("owner")[0].as_py(), "names": _in_order(names[a:b]), "data": pack(total[a:b])}
+            for p, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a],
+            pa.schema([("part", pa.int64()), ("owner", pa.int64()), ("names", pa.binary()), ("data", pa.binary())]))
     return run
 
 
-_BLOCKS = pa.schema([("block", pa.int64()), ("owner", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()),
-                     ("docs", pa.list_(pa.int64())), ("train", pa.list_(pa.bool_())),
-                     ("lengths", pa.list_(pa.int64())), ("tokens", pa.binary())])
-_BLOCK_COLUMNS = ("block long, owner long, keys binary, counts binary, docs array<long>, train array<boolean>, "
-                  "lengths array<long>, tokens binary")
+def _add_up(shares: pa.Table) -> pa.Table:
+    """Add up the tables of each word, and answer every owner."""
+    names = [_from_order(x) for x in shares.column("names")]
+    distinct, number = np.unique(np.concatenate(names), return_inverse=True)
+    total = np.bincount(number, np.concatenate([unpack(x, np.uint64) for x in shares.column("data")]), len(distinct))
+    edges = np.cumsum([0, *map(len, names)])
+    answers = [pack(total[number[a:b]].astype(np.uint64)) for a, b in zip(edges[:-1], edges[1:])]
+    return pa.table({"owner": shares.column("owner"), "part": shares.column("part"), "data": pa.array(answers, pa.binary())})
 
 
 def _log_seatings(discount: float) -> np.ndarray:
@@ -136,80 +232,87 @@ def _draw_tables(customers: np.ndarray, opening: np.ndarray, random: np.random.G
     return tables
 
 
-def _seat(owners: int):
-    """Add up the counts of an owner's words, seat them, and answer every block."""
-    def run(table: pa.Table) -> pa.Table:
-        owner = table.column("owner")[0].as_py()
-        order = np.argsort(table.column("block").to_numpy())
-        keys = [np.cumsum(unpack(table.column("keys")[int(i)], np.uint64), dtype=np.uint64) for i in order]
-        counts = np.concatenate([unpack(table.column("counts")[int(i)], np.uint32) for i in order])
-        distinct, number = np.unique(np.concatenate(keys), return_inverse=True)
-        customers = np.bincount(number, counts, len(distinct)).astype(np.int64)
-        context = (distinct & np.uint64(CONTEXTS - 1)).astype(np.int64)
-        word = np.cumsum(np.append(True, distinct[1:] >> _WORD != distinct[:-1] >> _WORD)) - 1
-        total = np.bincount(word, customers).astype(np.int64)
-
-        random = np.random.default_rng(owner)  # a retried task repeats its draws
-        tables, draws = np.minimum(customers, 1), []
-        for sweep in range(BURN_IN + DRAWS):
-            # Words are dealt to owners by hash, so the others' totals are about as large as these.
-            at_root = np.bincount(word, tables)
-            root = np.maximum(at_root[word] - tables - ROOT[0], 0.05) / (ROOT[1] + owners * max(1, tables.sum()))
-            opened = owners * np.bincount(context, tables, CONTEXTS)
-            tables = _draw_tables(customers, (LEAF[1] + LEAF[0] * opened[context]) * root, random)
-            if sweep >= BURN_IN:
-                draws.append((tables, np.bincount(word, tables).astype(np.int64)))
-
-        totals = [int(total.sum()), int((total > 0).sum()), *np.bincount(context, customers, CONTEXTS).astype(int).tolist()]
-        for tables, _ in draws:
-            totals += np.bincount(context, tables, CONTEXTS).astype(int).tolist()
-        answer = [x.astype(np.uint64) for x in (context, total[word], customers, *(y for t, r in draws for y in (t, r[word])))]
-        edges = np.cumsum([0, *map(len, keys)])
-        rows = [{"block": table.column("block")[int(i)].as_py(), "owner": owner,
-                 "answer": pack(np.stack([x[number[a:b]] for x in answer]))}
-                for i, a, b in zip(order, edges[:-1], edges[1:])]
-        rows.append({"block": None, "owner": owner, "totals": totals})
-        return pa.Table.from_pylist(rows, pa.schema([("block", pa.int64()), ("owner", pa.int64()),
-                                                     ("answer", pa.binary()), ("totals", pa.list_(pa.int64()))]))
+def _tables_row(seats: _Restaurants, tables: np.ndarray, frequent: int) -> pa.Table:
+    spread = np.bincount(seats.shared[seats.context], tables, frequent + 1)[1:]
+    return pa.table({"owner": [seats.owner], "data": pa.array([pack(tables.astype(np.uint64))], pa.binary()),
+                     "totals": [[int(tables.sum()), *spread.astype(np.int64).tolist()]]})
+
+
+def _first_tables(frequent: int):
+    """One table for every word in each restaurant."""
+    def run(seats: pa.Table) -> pa.Table:
+        seats = _Restaurants(seats)
+        return _tables_row(seats, np.minimum(seats.customers, 1), frequent)
     return run
 
 
-def _score(totals: np.ndarray):
-    """Score the texts of a block from its owners' answers."""
-    n, vocabulary, customers = int(totals[0]), int(totals[1]), totals[2:2 + CONTEXTS]
-    tables = totals[2 + CONTEXTS:].reshape(DRAWS, CONTEXTS)
+def _sweep(sweep: int, totals: np.ndarray):
+    """Draw the tables of an owner's restaurants anew, given the last ones of all."""
+    def run(seats: pa.Table, told: pa.Table) -> pa.Table:
+        seats = _Restaurants(seats)
+        tables, at_root = seats.seating(told, 0)
+        root = np.maximum(at_root - tables - ROOT[0], 0.05) / (ROOT[1] + totals[0])
+        opening = (LEAF[1] + LEAF[0] * seats.per_context(tables, totals[1:])[seats.context]) * root
+        random = np.random.default_rng((seats.owner, sweep))  # a retried task repeats its draws
+        return _tables_row(seats, _draw_tables(seats.customers, opening, random), len(totals) - 1)
+    return run
+
+
+def _answer(vocabulary: int, customers: np.ndarray, draws: list[np.ndarray]):
+    """Tell every block how often its contexts occur, and the log probabilities of its pairs."""
+    def run(seats: pa.Table, told: pa.Table) -> pa.Table:
+        own = _Restaurants(seats)
+        here, chance = own.per_context(own.customers, customers)[own.context], np.zeros(len(own.word))
+        for draw, totals in enumerate(draws):
+            tables, at_root = own.seating(told, draw)
+            root = np.where(at_root > 0, at_root - ROOT[0], ROOT[1] + ROOT[0] * vocabulary) / (ROOT[1] + totals[0])
+            opening = LEAF[1] + LEAF[0] * own.per_context(tables, totals[1:])[own.context]
+            chance += (np.maximum(own.customers - LEAF[0] * tables, 0) + opening * root) / (LEAF[1] + here)
+        here, score = here.astype(np.uint64), np.log10(chance / len(draws)).astype(np.float32)
+        asked, edges = unpack(seats.column("asked")[0], np.uint32), seats.column("edges")[0].as_py()
+        return pa.Table.from_pylist([
+            {"block": block, "owner": own.owner, "seen": pack(here[asked[a:b]]), "scores": pack(score[asked[a:b]])}
+            for block, a, b in zip(seats.column("blocks")[0].as_py(), edges[:-1], edges[1:])],
+            pa.schema([("block", pa.int64()), ("owner", pa.int64()), ("seen", pa.binary()), ("scores", pa.binary())]))
+    return run
+
 
+def _score(n: int, vocabulary: int, frequent: np.ndarray, owners: int):
+    """Score the texts of a block from its owners' answers."""
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        # A block's keys are in ascending order and so are their owners.
-        order = np.argsort(answers.column("owner").to_numpy())
-        found = np.concatenate([unpack(answers.column("answer")[int(i)], np.uint64).reshape(3 + 2 * DRAWS, -1)
-                                for i in order], axis=1)
-        context, found = found[0].astype(np.int64), found[1:].astype(np.float64)
-        chance = np.zeros(found.shape[1])
-        for draw in range(DRAWS):
-            at_root, here = found[3 + 2 * draw], found[2 + 2 * draw]
-            guests = tables[draw].sum()
-            new = ROOT[1] + ROOT[0] * vocabulary
-            root = np.where(at_root > 0, at_root - ROOT[0], new) / (ROOT[1] + guests)
-            opening = LEAF[1] + LEAF[0] * tables[draw][context]
-            chance += (np.maximum(found[1] - LEAF[0] * here, 0) + opening * root) / (LEAF[1] + customers[context])
-        score = np.log10(chance / DRAWS)
-        base = np.log10((found[0] + 0.5) / (n + 0.5 * (vocabulary + 1)))
-        out = []
-        for row in range(len(blocks)):
-            token = unpack(blocks.column("tokens")[row], np.uint32)
-            lengths = blocks.column("lengths")[row].values.to_numpy()
-            owner = np.repeat(np.arange(len(lengths)), lengths)
-            add = lambda x: np.bincount(owner, x[token], len(lengths))
-            out.append(pa.table({
-                "doc_id": blocks.column("docs")[row].values,
-                "held_out": pa.array(~blocks.column("train")[row].values.to_numpy(zero_copy_only=False).astype(bool)),
-                "n_tokens": lengths, "n_known": add(found[0] > 0).astype(np.int64),
-                "train_tokens": np.full(len(lengths), n), "base_score": add(base), "score": add(score)}))
-        return pa.concat_tables(out)
+        answers = answers.sort_by("owner")
+        pairs = _Pairs(blocks.column("names")[0], blocks.column("tokens")[0], frequent, owners)
+        seen = np.concatenate([unpack(x, np.uint64) for x in answers.column("seen")]).astype(np.float64)
+        score = np.concatenate([unpack(x, np.float32) for x in answers.column("scores")])
+        lengths = blocks.column("lengths")[0].values.to_numpy()
+        text = np.repeat(np.arange(len(lengths)), lengths)
+        add = lambda x: np.bincount(text, x[pairs.of_token], len(lengths))
+        # The contexts in a text are its words and, before the first one, the end: just its tokens.
+        base = np.log10((seen + 0.5) / (n + 0.5 * (vocabulary + 1)))
+        return pa.table({
+            "doc_id": blocks.column("docs")[0].values,
+            "held_out": pa.array(~blocks.column("train")[0].values.to_numpy(zero_copy_only=False).astype(bool)),
+            "n_tokens": lengths, "n_known": add(seen > 0).astype(np.int64),
+            "train_tokens": np.full(len(lengths), n), "base_score": add(base), "score": add(score)})
     return run
 
 
+def _sums(rows: DataFrame, size: int) -> np.ndarray:
+    """The sum of each place of the column ``totals``."""
+    sums = np.zeros(size, np.int64)
+    for place, total in rows.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col")).collect():
+        sums[place] = total
+    return sums
+
+
+def _frequent(blocks: DataFrame) -> np.ndarray:
+    """Words that make up much of the corpus, in ascending order."""
+    tokens = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    common = (blocks.select(F.explode(F.arrays_zip("common", "times")).alias("c")).groupBy("c.common")
+              .agg(F.sum("c.times").alias("times")).filter(F.col("times") >= tokens * FREQUENT / 2).collect())
+    return np.sort(np.array([r[0] for r in common], np.int64).view(np.uint64))
+
+
 def score_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Learn from four fifths of ``docs`` (doc_id, text) and score all of them.
 
@@ -225,17 +328,36 @@ def score_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", (~held).alias("train"),
                         F.monotonically_increasing_id().alias("row"))
-    cut = work.save(texts.mapInArrow(_cut_blocks(owners), _BLOCK_COLUMNS), "blocks")
-    words = cut.filter("owner is not null").select("block", "owner", "keys", "counts")
-    answers = work.save(words.groupBy("owner").applyInArrow(
-        _seat(owners), "block long, owner long, answer binary, totals array<long>"), "answers")
-    totals = (answers.filter("block is null").select(F.posexplode("totals")).groupBy("pos")
-              .agg(F.sum("col").alias("n")).orderBy("pos").collect())
-    if not totals:
-        totals = [(0, 0)] * (2 + CONTEXTS * (1 + DRAWS))
-    told = answers.filter("block is not null").select("block", "owner", "answer")
-    return (cut.filter("owner is null").select("block", "docs", "train", "lengths", "tokens").groupBy("block")
-            .cogroup(told.groupBy("block")).applyInArrow(
-                _score(np.array([r[1] for r in totals], dtype=np.int64)),
-                "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-                "base_score double, score double"))
+    blocks = work.save(texts.mapInArrow(_cut_blocks, _BLOCK_COLUMNS), "blocks")
+    frequent = _frequent(blocks)
+    asked = blocks.select("block", "names", "tokens", "train", "lengths").mapInArrow(
+        _ask(frequent, owners), "owner long, block long, contexts binary, words binary, counts binary")
+    seats = work.save_bucketed(asked.groupBy("owner").applyInArrow(_open(frequent), _SEAT_COLUMNS), "owner", owners, "seats")
+    n, vocabulary, *customers = _sums(seats, 2 + len(frequent)).tolist()
+    vocabulary += np.count_nonzero(customers)
+
+    restaurants = seats.select("owner", "shared", "sizes", "words", "customers").groupBy("owner")
+    kept = "owner long, data binary, totals array<long>"
+
+    def told(tables: DataFrame, draw: int = 0) -> DataFrame:
+        """What a sweep needs of the one before: each owner's tables, and the root's customers for its words."""
+        shares = (seats.select("owner", "names", "words").groupBy("owner").cogroup(tables.select("owner", "data").groupBy("owner"))
+                  .applyInArrow(_share(owners), "part long, owner long, names binary, data binary"))
+        root = shares.groupBy("part").applyInArrow(_add_up, "owner long, part long, data binary")
+        return root.union(tables.select("owner", F.lit(-1).cast("long"), "data")).withColumn("draw", F.lit(draw))
+
+    tables, draws = work.save(restaurants.applyInArrow(_first_tables(len(frequent)), kept), "tables"), []
+    for sweep in range(BURN_IN + DRAWS):
+        totals = _sums(tables, 1 + len(frequent))
+        tables = work.save(restaurants.cogroup(told(tables).groupBy("owner")).applyInArrow(_sweep(sweep, totals), kept), "tables")
+        if sweep >= BURN_IN:
+            draws.append(tables)
+    last = told(draws[0])
+    for draw, tables in enumerate(draws[1:], 1):
+        last = last.union(told(tables, draw))
+    answers = (seats.drop("names", "totals").groupBy("owner").cogroup(last.groupBy("owner")).applyInArrow(
+        _answer(vocabulary, np.array(customers), [_sums(t, 1 + len(frequent)) for t in draws]),
+        "block long, owner long, seen binary, scores binary"))
+    return (blocks.drop("common", "times").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _score(n, vocabulary, frequent, owners),
+        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))

@@ -247,3 +247,27 @@ def test_language_model_counts_and_beats_single_words(spark):
     unseen = [r for r in got if r.held_out and r.doc_id < 400]
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
     assert score_documents(spark, documents(spark, [])).count() == 0
+
+
+def test_language_model_takes_every_whole_word_as_context(spark):
+    from math import log10
+    r, pairs, rows = random.Random(3), set(), []
+    for doc in range(80):  # made-up texts in which no word follows another one twice
+        text = [None]
+        while len(text) < 40 or (text[-1], None) in pairs:
+            word = f"expression{r.randrange(1500)}"
+            if (text[-1], word) not in pairs:
+                pairs.add((text[-1], word))
+                text.append(word)
+        pairs.add((text[-1], None))
+        rows.append((doc, " ".join(text[1:])))
+    follow = lambda text: list(zip([None, *text.split(" ")], [*text.split(" "), None]))
+    train = [p for doc, text in rows if zlib.crc32(str(doc).encode()) % 5 != 1 for p in follow(text)]
+    after, before = Counter(a for a, _ in train), Counter(b for _, b in train)
+
+    def chance(a, b):  # each pair has one customer and so one table: nothing is left to chance
+        root = (before[b] - 0.6 if b in before else 1 + 0.6 * len(before)) / (1 + len(train))
+        return (0.2 * ((a, b) in known) + (20 + 0.8 * after[a]) * root) / (20 + after[a])
+    known = set(train)
+    for row in score_documents(spark, documents(spark, rows)).collect():
+        assert abs(row.score - sum(log10(chance(*p)) for p in follow(rows[row.doc_id][1]))) < 1e-3
