@@ -212,3 +212,17 @@ def test_anomaly_export_writes_nulls_and_keeps_non_ascii(spark):
                    for f in os.listdir(path) if f.endswith(".json"))
     assert '"transaction_id":null' in text and '"amount":null' in text
     assert "estándar" in text
+
+
+def test_archive_entries_of_a_task_share_a_folder(spark, tmp_path):
+    polls = spark.range(600).select(
+        F.concat(F.lit("w"), (F.col("id") % 300).cast("string")).alias("observed_wallet"),
+        F.timestamp_seconds(F.lit(1_800_000_000)).alias("fetched_at"), (F.col("id") / 300).cast("int").alias("pos"),
+        F.format_string('{"n":%d}', "id").alias("raw"))
+    for added in (1, 2):
+        archive.raw_snapshot_write(polls, f"{tmp_path}/raw")
+        folders = [f for f in (tmp_path / "raw").iterdir() if f.is_dir()]
+        # Enough to be listed in parallel, and fewer than entries.
+        assert 32 < len(folders) / added < 300
+        assert len(list((tmp_path / "raw").glob("*/entry=*/*.txt"))) == 300 * added
+    assert archive.raw_snapshot_scan(spark, f"{tmp_path}/raw").count() == 1200
