@@ -67,6 +67,19 @@ def test_periods_equal_an_evaluation_at_every_instant(spark):
     assert len(got) > 20 and sorted(map(repr, got)) == sorted(map(repr, _periods(tx, known, as_of)))
 
 
+def test_periods_do_not_depend_on_how_long_spans_are(spark, odd, monkeypatch):
+    long = sorted(map(repr, jobs.run_breach_periods(spark, odd).collect()))
+    monkeypatch.setattr(breaches, "SPAN_ROWS", 1)  # an hour each
+    assert long and sorted(map(repr, jobs.run_breach_periods(spark, odd).collect())) == long
+
+
+def test_changes_are_made_where_they_are_summed(spark, sf001):
+    plan = jobs.run_breach_periods(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    moved = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert any(keys.startswith("observed_wallet") and " span#" in keys for keys in moved)
+    assert not any(" at#" in keys for keys in moved)
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_periods_cover_exactly_the_scheduled_alerts(spark, data_root, odd, name):
     folder = odd if name == "odd" else f"{data_root}/{name}"
