@@ -112,3 +112,14 @@ def test_service_goes_on_after_a_stopped_cycle_and_after_a_stop(spark, monkeypat
     report = cycles.etl_service(spark, pages, watch, facts, log, work).orderBy("cycle_at").collect()
     assert [tuple(r)[1:] for r in report] == [("W2", 1, 1, 3), (None, 3, 2, 5)]
     assert spark.read.option("recursiveFileLookup", "true").text(f"{work}/raw_archive").count() == 4
+
+
+def test_standing_table_tells_which_merge_inserted_a_row(spark):
+    table = cycles.StandingFacts(spark, tempfile.mkdtemp(prefix="dated-"))
+    row = lambda h, *more: (h, T0, "S", "R", "trx", None, "W1", None, *more)
+    table.start(spark.createDataFrame([row("a")] * 2, schemas.TRANSACTIONS))
+    polled = schemas.TRANSACTIONS.simpleString()[7:-1] + ",fetched_at:timestamp,pos:int"
+    for name, keys in (("1", "ab"), ("2", "abc")):
+        table.merge(spark.createDataFrame([row(h, T0, 0) for h in keys], polled), name)
+    assert sorted((r.tx_id, r.batch) for r in table.read_dated().fillna("", "batch").collect()) == [
+        ("a", ""), ("a", ""), ("b", "b-1"), ("c", "b-2")]
