@@ -46,6 +46,9 @@ BUCKET_ROWS = 2000
 #: The same for the sets of a component, whose links are counted.
 LINK_ROWS = 500
 
+#: Texts or pairs of sets that a task holds at once when it compares sets.
+SETS_AT_ONCE = 1_000
+
 #: Documents per task that looks for shared keys.
 DOCS_PER_OWNER = 4_000
 #: Documents whose keys are sent together.
@@ -243,13 +246,13 @@ class _Links:
         chosen = needed.join(self.nodes, "sig").select(F.col("first_id").alias("doc_id"))
         sets = (self.docs.select("text", place)
                 .mapInArrow(_chosen_sets(self.width, _bitmap(chosen.select(place))), SET_SCHEMA))
-        sets = self.work.save(sets.join(needed, "sig", "left_semi").dropDuplicates(["sig"]), "sets")
+        sets = self.work.save(sets.join(needed, "sig", "left_semi").dropDuplicates(["sig"]), "sets", SETS_AT_ONCE)
         self.sets = sets if self.sets is None else self.sets.union(sets.join(self.sets.select("sig"), "sig", "left_anti"))
         left = sets.select(F.col("sig").alias("a"), F.col("members").alias("left"))
         right = sets.select(F.col("sig").alias("b"), F.col("members").alias("right"))
         return self.work.save(
             pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-            .mapInArrow(_similar(self.threshold), "a long, b long"), "links")
+            .mapInArrow(_similar(self.threshold), "a long, b long"), "links", SETS_AT_ONCE)
 
 
 def _enough_shared(rows: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -416,7 +419,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5,
         raise ValueError("the threshold must lie between 0.2 and 1")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     owners = 1 << (docs.count() // DOCS_PER_OWNER).bit_length()
-    cut = work.save(docs.mapInArrow(_sketches(width, limit, owners), SKETCH_SCHEMA), "sketches")
+    cut = work.save(docs.mapInArrow(_sketches(width, limit, owners), SKETCH_SCHEMA), "sketches", DOCS_AT_ONCE)
     sketches = cut.filter("owner is null").select("doc_id", "n_shingles", "sig", "bits", "coarse", "needs")
     nodes = work.save(sketches.filter("sig is not null").groupBy("sig").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"),

@@ -8,11 +8,13 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chainsentry.llm import parity_join
 from chainsentry.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from chainsentry.llm.parity_join import drop_similar_documents, similar_documents
+from chainsentry.llm.store import Workspace
 from tests.llm.tables import ODD, documents, edited, prose
 
 
@@ -135,3 +137,12 @@ def test_empty_tables(spark):
     none = documents(spark, [])
     assert exact_duplicates(spark, none).count() == similar_documents(spark, none).count() == 0
     assert drop_exact_duplicates(spark, none).count() == drop_similar_documents(spark, none).count() == 0
+
+
+def test_large_rows_reach_python_in_small_batches(spark):
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    sizes = spark.range(0, 100, 1, 1).mapInArrow(
+        lambda batches: (b.slice(0, 1).set_column(0, "id", pa.array([len(b)])) for b in batches), "id long")
+    saved = Workspace(spark, "batches").save(sizes, "sizes", 30)
+    assert sorted(r.id for r in saved.collect()) == [10, 30, 30, 30]
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == usual
