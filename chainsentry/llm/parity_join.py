@@ -46,7 +46,7 @@ BUCKET_ROWS = 2000
 #: The same for the sets of a component, whose links are counted.
 LINK_ROWS = 500
 
-#: Texts or pairs of sets that a task holds at once when it compares sets.
+#: Texts or pairs of sets that a task holds at once.
 SETS_AT_ONCE = 1_000
 
 #: Documents per task that looks for shared keys.
@@ -133,12 +133,13 @@ def signature(members: np.ndarray) -> int:
 
 
 def _sketches(width: int, threshold: Fraction, owners: int):
-    """A row per document, and the segment keys of each batch for every owner of keys."""
+    """A row per document, and the segment keys of some DOCS_AT_ONCE of them for every owner of keys."""
     shift = np.uint64(64 - owners.bit_length() + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(start, DOCS_AT_ONCE) for whole in batches for start in range(0, len(whole), DOCS_AT_ONCE)):
-            sizes, sigs, bits, coarse, needs, keys, needed = [], [], [], [], [], {}, {}
+        keys, needed, waiting = {}, {}, 0
+        for batch in batches:
+            sizes, sigs, bits, coarse, needs = [], [], [], [], []
             for _, members in shingle_sets(batch.column(1), width):
                 sizes.append(len(members))
                 sigs.append(signature(members) if len(members) else None)
@@ -152,14 +153,22 @@ def _sketches(width: int, threshold: Fraction, owners: int):
             nothing = [None] * len(sizes)
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(
                 (sizes, sigs, bits, coarse, needs, nothing, nothing, nothing, nothing), _SKETCH_TYPES[1:]))], names=_SKETCH_NAMES)
-            if rows := list(_for_owners(keys, shift, owners)):
-                columns = zip(*rows)
-                nothing = [None] * len(rows)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                    (*[nothing] * 6, *columns), _SKETCH_TYPES)], names=_SKETCH_NAMES)
+            waiting += len(batch)
+            if waiting >= DOCS_AT_ONCE:
+                yield _key_rows(keys, shift, owners)
+                keys, needed, waiting = {}, {}, 0
+        yield _key_rows(keys, shift, owners)
     return run
 
 
+def _key_rows(keys: dict[int, np.ndarray], shift: np.uint64, owners: int) -> pa.RecordBatch:
+    rows = list(_for_owners(keys, shift, owners))
+    columns = zip(*rows) if rows else [[]] * 4
+    nothing = [None] * len(rows)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip((*[nothing] * 6, *columns), _SKETCH_TYPES)],
+                                      names=_SKETCH_NAMES)
+
+
 def _for_owners(keys: dict[int, np.ndarray], shift: np.uint64, owners: int) -> Iterator[tuple]:
     """(owner, ascending keys, number of each key's set, signatures of the sets), packed."""
     flat = np.concatenate([*keys.values(), np.zeros(0, np.uint64)])
@@ -419,7 +428,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5,
         raise ValueError("the threshold must lie between 0.2 and 1")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     owners = 1 << (docs.count() // DOCS_PER_OWNER).bit_length()
-    cut = work.save(docs.mapInArrow(_sketches(width, limit, owners), SKETCH_SCHEMA), "sketches", DOCS_AT_ONCE)
+    cut = work.save(docs.mapInArrow(_sketches(width, limit, owners), SKETCH_SCHEMA), "sketches", SETS_AT_ONCE)
     sketches = cut.filter("owner is null").select("doc_id", "n_shingles", "sig", "bits", "coarse", "needs")
     nodes = work.save(sketches.filter("sig is not null").groupBy("sig").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"),

@@ -27,8 +27,8 @@ from chainsentry.llm.words import Alphabet, run_digests
 
 #: The character that stands for a space inside pieces.
 SPACE = "▁"
-#: Texts that are encoded together have about this many bytes.
-BYTES_AT_ONCE = 1 << 20
+#: Texts that are encoded together have about this many bytes; each takes some 80 bytes of memory.
+BYTES_AT_ONCE = 1 << 18
 
 #: Every byte counts.
 BYTES = Alphabet.of(b"", fold=False)

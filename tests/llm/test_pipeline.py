@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 import corpus_pipeline
 from tests.llm.tables import edited, prose
 
@@ -32,3 +34,15 @@ def test_stages_in_a_row_leave_one_of_each_clean_text(spark, tmp_path):
     result = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(result) == left["decontaminate"] == want
     assert all(r.n_tokens == len(r.ids) > 100 for r in result.values())
+
+
+def test_stages_hand_whole_texts_to_python_in_small_batches(spark):
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([len(b)])], names=["n"]) for b in batches)
+    stage = corpus_pipeline.in_small_batches(lambda _, docs, __: docs.mapInArrow(sizes, "n long"))
+    try:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+        later = stage(spark, spark.range(0, 2_500, 1, 1), "")
+        assert sorted(r.n for r in later.collect()) == [500, 1_000, 1_000]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
