@@ -226,3 +226,10 @@ def test_archive_entries_of_a_task_share_a_folder(spark, tmp_path):
         assert 32 < len(folders) / added < 300
         assert len(list((tmp_path / "raw").glob("*/entry=*/*.txt"))) == 300 * added
     assert archive.raw_snapshot_scan(spark, f"{tmp_path}/raw").count() == 1200
+
+
+def test_archive_scan_parses_each_line_once(spark, tmp_path, capsys):
+    archive.raw_snapshot_write(_polls(spark), f"{tmp_path}/raw")
+    archive.raw_snapshot_scan(spark, f"{tmp_path}/raw").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("transform(filter(split(") == 1, plan
